@@ -1,0 +1,28 @@
+"""Joins against small tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped to every executor.  The sides joined
+# here are per-partition start positions or parameter lists: a few bytes per
+# row, so this stays far below executor memory.
+BROADCAST_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at
+    most ``max_rows`` rows; otherwise both sides shuffle on the join keys.
+
+    ``small`` is persisted so the size check and the join compute it once
+    (executor loss only means it is recomputed from its lineage).
+    """
+    if big.isStreaming or small.isStreaming:
+        return big.join(small, on, how)
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
