@@ -128,13 +128,19 @@ def month_retention_counters(spark: SparkSession, tables: str, as_of: str | None
     ``as_of`` (default: the latest counted day).  A month back from a day the
     earlier month lacks clamps to its last day (31 March gives 29 February)."""
     counts = daily_inserted_orders(spark, tables, topic, partition, zone)
+    return retain_last_month(counts, as_of)
+
+
+def retain_last_month(counts: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Rows whose ``day`` (yyyy-MM-dd) lies in (as_of - 1 month, as_of];
+    ``as_of`` defaults to the greatest day present."""
     day = F.to_date("day")
     # Day counters are few (one per topic and day), so one window over all of
     # them is cheap.
     upper = F.to_date(F.lit(as_of)) if as_of else F.max(day).over(Window.partitionBy())
     kept = counts.withColumn("_as_of", upper)
     return (kept.where((day > F.add_months(F.col("_as_of"), -1)) & (day <= F.col("_as_of")))
-            .select("topic", "day", "insert_cnt"))
+            .drop("_as_of"))
 
 
 def decode_health_report(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE) -> DataFrame:
