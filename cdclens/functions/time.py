@@ -57,7 +57,7 @@ def zone_offset_hours(zone: str, at: _dt.datetime | None = None) -> float:
     return ZoneInfo(zone).utcoffset(at.replace(tzinfo=None)).total_seconds() / 3600.0
 
 
-def zone_has_fixed_offset(zone: str, years: range = range(1990, 2040)) -> bool:
+def zone_has_fixed_offset(zone: str, years: range = range(1992, 2040)) -> bool:
     """True when ``zone`` kept one UTC offset over ``years`` (no daylight saving)."""
     tz = ZoneInfo(zone)
     offsets = {tz.utcoffset(_dt.datetime(y, m, 15)) for y in years for m in (1, 7)}

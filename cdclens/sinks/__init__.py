@@ -5,8 +5,10 @@ from cdclens.sinks.cells import (
     compact,
     one_write_per_cell,
     read_cells,
+    read_latest,
     to_cells,
     upsert_cells,
+    upsert_rows,
 )
 from cdclens.sinks.outputs import (
     read_current,
@@ -19,7 +21,7 @@ from cdclens.sinks.outputs import (
 )
 
 __all__ = [
-    "CELL_KEY", "compact", "one_write_per_cell", "read_cells", "read_current",
-    "to_cells", "to_console", "to_topic", "upsert_cells", "write_bulk",
+    "CELL_KEY", "compact", "one_write_per_cell", "read_cells", "read_current", "read_latest",
+    "to_cells", "to_console", "to_topic", "upsert_cells", "upsert_rows", "write_bulk",
     "write_current", "write_day_text", "write_ranges",
 ]

@@ -66,3 +66,18 @@ def to_cells(df: DataFrame, row_key: str, fields: dict[str, str],
     cells = stacked.select("row_key", F.lit(family).alias("family"),
                            "cell.qualifier", "cell.value")
     return cells if keep_nulls else cells.where(F.col("value").isNotNull())
+
+
+def upsert_rows(rows: DataFrame, store: str, batch_id: int) -> None:
+    """Write one batch of keyed rows (one row per key); a replayed batch id
+    replaces its own folder, so replays change nothing."""
+    rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch_id={int(batch_id)}")
+
+
+def read_latest(spark: SparkSession, store: str, key: list[str], schema: T.StructType) -> DataFrame:
+    """Per key, the row of the greatest batch id."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    batches = spark.read.schema(full).parquet(store)
+    others = [f.name for f in schema.fields if f.name not in key]
+    latest = batches.groupBy(*key).agg(F.max_by(F.struct(*others), "batch_id").alias("r"))
+    return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in others])

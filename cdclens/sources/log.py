@@ -63,7 +63,10 @@ def read_log_stream(spark: SparkSession, path: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet") and not _is_dir(path):
-        reader = reader.option("basePath", path.rsplit("/", 1)[0])
+        # A single file streams as a one-name glob under its folder.
+        parent, name = path.rsplit("/", 1)
+        reader = reader.option("basePath", parent)
+        path = f"{parent}/{{{name}}}"
     return reader.parquet(path)
 
 
