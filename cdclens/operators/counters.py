@@ -112,10 +112,16 @@ def _bucket_window_totals(msgs: DataFrame, pattern: str, minutes: int, zone: str
         *MESSAGE_ID, "timestamp",
         local_label(F.col("timestamp"), pattern, zone).alias("bucket"),
         window_end(F.col("timestamp"), minutes).alias("window_end"))
-    per_window = tagged.groupBy("bucket", "window_end").agg(
-        F.count(F.lit(1)).alias("window_cnt"),
+    # Per partition first (a hash aggregation over all messages), then per
+    # window over at most one row per partition.  Offsets only order the
+    # messages of one partition, which share a row key, so the partition's
+    # greatest timestamp decides.
+    per_partition = tagged.groupBy("bucket", "window_end", "topic", "partition").agg(
+        F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("last_ts"))
+    per_window = per_partition.groupBy("bucket", "window_end").agg(
+        F.sum("n").alias("window_cnt"),
         F.max_by(F.struct("topic", "partition"),
-                 F.struct("timestamp", "topic", "partition", "offset")).alias("last"))
+                 F.struct("last_ts", "topic", "partition")).alias("last"))
     return per_window.select(
         "bucket", "window_end",
         cell_key(F.col("last.topic"), F.col("last.partition"), F.col("bucket")).alias("row_key"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,39 +67,49 @@ def parse_payload(payload: Column, fields: Iterable[str], variants: Iterable[str
     return parse_object(utf8_text(payload), text_schema(fields, variants))
 
 
-def inner_kind(doc: Column) -> Column:
-    """Form of a VARIANT member: ``missing`` (absent), ``null`` (JSON null),
-    ``object``, ``string`` or ``other``."""
-    first = F.substring(F.to_json(doc), 1, 1)
-    return (F.when(doc.isNull(), F.lit("missing"))
-            .when(F.is_variant_null(doc), F.lit("null"))
+def unwrap(df: DataFrame, doc: str, fields: Iterable[str]) -> DataFrame:
+    """Unwrap the VARIANT column ``doc``: an inner document given either as
+    an object or as a JSON string.
+
+    Adds ``inner_form`` (``object``, ``string`` for a string that parses as
+    one JSON object, ``missing`` when absent or JSON null, ``invalid``
+    otherwise), ``doc_text`` (the document's JSON text: an object rendered,
+    a string member unchanged) and ``inner`` (the text parsed into
+    ``fields``, all strings); the last two are null unless the form is
+    ``object`` or ``string``.  Each step is its own column, so the JSON is
+    rendered and parsed once per row.
+    """
+    d = F.col(doc)
+    rendered = df.withColumn("_json", F.to_json(d))
+    first = F.substring(F.col("_json"), 1, 1)
+    kind = (F.when(d.isNull() | F.is_variant_null(d), F.lit("missing"))
             .when(first == "{", F.lit("object"))
             .when(first == '"', F.lit("string"))
             .otherwise(F.lit("other")))
+    typed = rendered.withColumn("_kind", kind)
+    text = (F.when(F.col("_kind") == "object", F.col("_json"))
+            .when(F.col("_kind") == "string", F.try_variant_get(d, "$", "string")))
+    parsed = (typed.withColumn("_text", text)
+              .withColumn("_inner", parse_object(F.col("_text"), text_schema(fields))))
+    form = (F.when(F.col("_kind") == "missing", F.lit("missing"))
+            .when(F.col("_kind") == "object", F.lit("object"))
+            .when((F.col("_kind") == "string") & is_object(F.col("_inner")), F.lit("string"))
+            .otherwise(F.lit("invalid")))
+    formed = parsed.withColumn("inner_form", form)
+    ok = F.col("inner_form").isin("object", "string")
+    return (formed.withColumn("doc_text", F.when(ok, F.col("_text")))
+            .withColumn("inner", F.when(ok, F.col("_inner")))
+            .drop("_json", "_kind", "_text", "_inner"))
 
 
-def inner_text(doc: Column) -> Column:
-    """The inner document as JSON text: an object rendered as JSON, a string
-    member's own text unchanged; null for other forms."""
-    kind = inner_kind(doc)
-    return (F.when(kind == "object", F.to_json(doc))
-            .when(kind == "string", F.try_variant_get(doc, "$", "string")))
-
-
-def unwrap(doc: Column, fields: Iterable[str]) -> tuple[Column, Column, Column]:
-    """Unwrap an inner document given as object or as JSON string.
+def keep_rows(df: DataFrame, flag: Column) -> DataFrame:
+    """The rows of ``df`` where ``flag`` is true, selected above the
+    projections that computed ``df``.
 
-    Returns (form, text, parsed): form is ``object``, ``string`` (a string
-    that parses as one JSON object), ``missing`` (absent or JSON null) or
-    ``invalid``; text is the document text for the first two forms; parsed
-    is the text parsed into ``fields`` (all strings).
+    A plain filter on parsed columns is pushed below those projections and
+    rewritten in terms of their expressions, which parses each payload once
+    per reference in the condition.  Exploding a zero- or one-element array
+    keeps the selection where it is, so every payload is parsed once.
     """
-    kind = inner_kind(doc)
-    txt = inner_text(doc)
-    parsed = parse_object(txt, text_schema(fields))
-    form = (F.when(kind.isin("missing", "null"), F.lit("missing"))
-            .when(kind == "object", F.lit("object"))
-            .when((kind == "string") & is_object(parsed), F.lit("string"))
-            .otherwise(F.lit("invalid")))
-    ok = form.isin("object", "string")
-    return form, F.when(ok, txt), F.when(ok, parsed)
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.explode(F.when(flag, F.array(row))).alias("_kept")).select("_kept.*")

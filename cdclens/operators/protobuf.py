@@ -146,66 +146,118 @@ def _classes() -> dict:
     return _CLASSES
 
 
-def _column_value(col) -> tuple[dict, bool]:
-    """A Column as a dict, and whether its name is valid UTF-8."""
+def _utf8_ok(raw: bytes) -> bool:
+    if raw.isascii():
+        return True
     try:
-        name = col.name.decode("utf-8")
-        ok = True
+        raw.decode("utf-8")
+        return True
     except UnicodeDecodeError:
-        name, ok = None, False
-    return {"index": col.index, "name": name, "old_have": col.old_have,
-            "new_have": col.new_have, "old_null": col.old_null, "new_null": col.new_null,
-            "old_value": col.old_value, "new_value": col.new_value}, ok
-
-
-def decode_one(message: str, data: bytes | None, wanted: list[tuple[str, str]]):
-    """Decode one payload: (reject_reason or None, {field: value})."""
+        return False
+
+
+def _valid_strings(msg, strings: list[str], repeated: list[str]) -> bool:
+    """Whether every string field, and every column name, is valid UTF-8."""
+    for name in strings:
+        if not _utf8_ok(getattr(msg, name)):
+            return False
+    for name in repeated:
+        for col in getattr(msg, name):
+            if not _utf8_ok(col.name):
+                return False
+    return True
+
+
+class _Columns:
+    """Column-wise builder of a list<struct Column> Arrow array."""
+
+    def __init__(self):
+        self.offsets = [0]
+        self.valid = []
+        self.fields = {n: [] for _, n, _ in COLUMN_FIELDS}
+
+    def add(self, cols) -> None:
+        f = self.fields
+        for c in cols:
+            f["index"].append(c.index)
+            f["name"].append(c.name.decode("utf-8"))
+            f["old_have"].append(c.old_have)
+            f["new_have"].append(c.new_have)
+            f["old_null"].append(c.old_null)
+            f["new_null"].append(c.new_null)
+            f["old_value"].append(c.old_value)
+            f["new_value"].append(c.new_value)
+        self.offsets.append(len(f["index"]))
+        self.valid.append(True)
+
+    def add_null(self) -> None:
+        self.offsets.append(self.offsets[-1])
+        self.valid.append(False)
+
+    def array(self) -> pa.Array:
+        values = pa.StructArray.from_arrays(
+            [pa.array(self.fields[n], type=_ARROW_TYPES[k]) for _, n, k in COLUMN_FIELDS],
+            fields=list(_COLUMN_ARROW))
+        mask = pa.array([not v for v in self.valid], type=pa.bool_())
+        return pa.ListArray.from_arrays(pa.array(self.offsets, type=pa.int32()), values, mask=mask)
+
+
+def decode_one(message: str, data: bytes | None):
+    """Decode one payload: (reject_reason or None, parsed message or None)."""
     if data is None:
         return NULL_PAYLOAD, None
+    spec = MESSAGES[message]
     msg = _classes()[message]()
     try:
         msg.ParseFromString(data)
     except Exception:
         return MALFORMED, None
-    values = {}
-    ok = True
-    for _, fname, kind in MESSAGES[message]:
-        raw = getattr(msg, fname)
-        if kind == "string":
-            try:
-                values[fname] = raw.decode("utf-8")
-            except UnicodeDecodeError:
-                ok = False
-        elif kind == "Column*":
-            cols = []
-            for c in raw:
-                d, name_ok = _column_value(c)
-                ok = ok and name_ok
-                cols.append(d)
-            values[fname] = cols
-        else:
-            values[fname] = raw
-    if not ok:
+    strings = [n for _, n, k in spec if k == "string"]
+    repeated = [n for _, n, k in spec if k == "Column*"]
+    if not _valid_strings(msg, strings, repeated):
         return INVALID_UTF8, None
-    return None, values
+    return None, msg
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], message: str, source: str,
                     keep: list[str], wanted: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    spec = MESSAGES[message]
+    strings = [n for _, n, k in spec if k == "string"]
+    repeated = [n for _, n, k in spec if k == "Column*"]
+    scalars = [(n, k) for n, k in wanted if k != "Column*"]
+    lists = [n for n, k in wanted if k == "Column*"]
     names = keep + ["reject_reason"] + [n for n, _ in wanted]
-    types = [None] * len(keep) + [pa.string()] + [_arrow_type(k) for _, k in wanted]
+    msg = _classes()[message]()
     for batch in batches:
-        payloads = batch.column(source).to_pylist()
         reasons = []
-        cols = {n: [] for n, _ in wanted}
-        for data in payloads:
-            reason, values = decode_one(message, data, wanted)
+        values = {n: [] for n, _ in scalars}
+        columns = {n: _Columns() for n in lists}
+        for data in batch.column(source).to_pylist():
+            if data is None:
+                reason = NULL_PAYLOAD
+            else:
+                try:
+                    msg.ParseFromString(data)
+                    reason = None if _valid_strings(msg, strings, repeated) else INVALID_UTF8
+                except Exception:
+                    reason = MALFORMED
             reasons.append(reason)
-            for n, _ in wanted:
-                cols[n].append(None if values is None else values[n])
+            if reason is None:
+                for n, k in scalars:
+                    v = getattr(msg, n)
+                    values[n].append(v.decode("utf-8") if k == "string" else v)
+                for n in lists:
+                    columns[n].add(getattr(msg, n))
+            else:
+                for n, _ in scalars:
+                    values[n].append(None)
+                for n in lists:
+                    columns[n].add_null()
         arrays = [batch.column(k) for k in keep]
         arrays.append(pa.array(reasons, type=pa.string()))
-        arrays.extend(pa.array(cols[n], type=t) for (n, _), t in zip(wanted, types[len(keep) + 1:]))
+        for n, k in wanted:
+            arrays.append(columns[n].array() if k == "Column*"
+                          else pa.array(values[n], type=_ARROW_TYPES[k]))
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 

@@ -84,11 +84,10 @@ def _decoded_narrow(log: DataFrame, fields: list[str]) -> DataFrame:
     """Decode before removing copies, keeping only narrow columns, then keep
     one row per message with its number of copies."""
     decoded = decode_records(log.select(*ENVELOPE, "value"), fields=fields)
-    return (decoded.groupBy(*MESSAGE_ID)
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.first("timestamp").alias("timestamp"),
-                 F.first("reject_reason", ignorenulls=False).alias("reject_reason"),
-                 *[F.first(f).alias(f) for f in fields]))
+    # Copies decode to equal rows, so grouping on the whole row keeps one per
+    # message as a hash aggregation.
+    return (decoded.groupBy(*MESSAGE_ID, "timestamp", "reject_reason", *fields)
+            .agg(F.count(F.lit(1)).alias("copies")))
 
 
 def operation_label_counts(spark: SparkSession, tables: str,

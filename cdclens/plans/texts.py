@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cdclens.functions.text import hex_text, utf8_has_bad_bytes, utf8_text
 from cdclens.functions.time import DASHED_DAY, DEFAULT_ZONE, local_label
 from cdclens.operators.counters import with_shares
-from cdclens.operators.json_messages import parse_payload, reject_reason
+from cdclens.operators.json_messages import keep_rows, parse_payload, reject_reason
 from cdclens.sources.log import (
     ACTION_LOG,
     CHANGE_LOG,
@@ -39,7 +39,7 @@ def table_change_rows(log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 def table_change_counts(log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Readable JSON change messages per local day and table name."""
     rows = distinct_messages(table_change_rows(log, zone))
-    return (rows.where(F.col("reject_reason").isNull())
+    return (keep_rows(rows, F.col("reject_reason").isNull())
             .groupBy("day", "table_name").agg(F.count(F.lit(1)).alias("msg_cnt")))
 
 
@@ -56,7 +56,7 @@ def daily_table_change_count(spark: SparkSession, tables: str,
 def table_change_rejects(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Unreadable JSON change messages with their reason (quarantine)."""
     rows = distinct_messages(table_change_rows(read_table(spark, tables, TABLE_CHANGE_LOG), zone))
-    return rows.where(F.col("reject_reason").isNotNull())
+    return keep_rows(rows, F.col("reject_reason").isNotNull())
 
 
 def table_change_share(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -66,26 +66,33 @@ def table_change_share(spark: SparkSession, tables: str, zone: str = DEFAULT_ZON
         "day", "table_name", "msg_cnt", "day_total", "share", "share_text")
 
 
-def json_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Every distinct message of the JSON logs with its source table and
-    reject reason (null when readable)."""
+def json_payload_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """Every row of the JSON logs with its source table and reject reason
+    (null when readable); copies included."""
     parts = []
     for name in JSON_LOGS:
         log = read_table(spark, tables, name)
         parsed = parse_payload(F.col("value"), [])
         parts.append(log.select(
             F.lit(name).alias("source"), *MESSAGE_ID, "timestamp", "value",
-            utf8_text(F.col("value")).alias("text"),
             reject_reason(F.col("value"), utf8_text(F.col("value")), parsed).alias("reason")))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.dropDuplicates(["source", *MESSAGE_ID])
+    return union
+
+
+def json_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Unreadable messages of the JSON logs with envelope, text and reason,
+    for the quarantine table."""
+    rows = distinct_messages(json_payload_reasons(spark, tables))
+    return keep_rows(rows, F.col("reason").isNotNull()).withColumn("text", utf8_text(F.col("value")))
 
 
 def json_reject_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Unreadable messages per JSON log and reason, with the log's total."""
-    rows = json_rejects(spark, tables).select("source", *MESSAGE_ID, "reason")
+    rows = distinct_messages(json_payload_reasons(spark, tables).select(
+        "source", *MESSAGE_ID, "reason"))
     counts = rows.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejected_cnt"))
     total = F.sum("rejected_cnt").over(Window.partitionBy("source"))
     return (counts.withColumn("total_cnt", total)

@@ -23,10 +23,19 @@ PARTITION_ID = ["topic", "partition"]
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per message: drop at-least-once copies of (topic, partition,
-    offset).  Hashing on the whole message id spreads a hot partition over
-    all reducers."""
-    return log.dropDuplicates(MESSAGE_ID)
+    """One row per message: drop at-least-once copies.
+
+    A message is a (topic, partition, offset) and its copies are identical
+    rows, so removing equal rows removes exactly the copies.  Grouping on the
+    whole row keeps this a hash aggregation even with binary payloads (a
+    ``first(value)`` buffer would force a sort), and hashing on the message
+    id spreads a hot partition over all reducers.  ``log`` must hold the
+    message id and only columns derived from the message.
+    """
+    missing = set(MESSAGE_ID) - set(log.columns)
+    if missing:
+        raise ValueError(f"message rows need {sorted(missing)}")
+    return log.distinct()
 
 
 def topic_names(topics: str | Iterable[str]) -> list[str]:
