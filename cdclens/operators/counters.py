@@ -130,7 +130,7 @@ def _bucket_window_totals(msgs: DataFrame, pattern: str, minutes: int, zone: str
 
 def bucket_totals(msgs: DataFrame, pattern: str, qualifier: str, minutes: int = 2,
                   zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The counter as the original jobs literally computed it: after each
+    """The counter at the whole-log grain, as legacy counter tables hold it: after each
     window, the bucket's total over every topic and partition is written
     under the key of the window's last message; later writes replace earlier
     ones.  With one partition in total this equals the per-partition count."""

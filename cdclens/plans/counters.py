@@ -148,7 +148,7 @@ FROM w
 
 def daily_bucket_total(spark: SparkSession, tables: str, window_minutes: int = 2,
                        zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The daily counter with the original jobs' literal grain: one total per
+    """The daily counter at the whole-log grain: one total per
     local day over all partitions, stored under each window's last message."""
     return bucket_totals(message_rows(_log(spark, tables)), DAY, "DAY_CNT", window_minutes, zone)
 

@@ -119,8 +119,8 @@ def topic_dump_text(spark: SparkSession, tables: str) -> DataFrame:
 
 def topic_dump_with_metadata(spark: SparkSession, tables: str) -> DataFrame:
     """Every change-log record, copies included, as one text line with its
-    metadata and the payload in hex (the line layout of the original dump,
-    including its missing separator before ``timestep``)."""
+    metadata and the payload in hex (the legacy dump layout, including
+    its missing separator before ``timestep``, so existing parsers keep working)."""
     log = read_table(spark, tables, CHANGE_LOG)
     line = F.concat(
         F.lit("KafkaMsgDTO{topic='"), F.col("topic"),

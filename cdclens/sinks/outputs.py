@@ -34,7 +34,7 @@ def to_topic(df: DataFrame, topic: str, value: str = "value",
 
 
 def to_console(df: DataFrame, n: int = 20) -> None:
-    """Print rows, as the original counting jobs did."""
+    """Print rows, for jobs whose output is read off the console."""
     df.show(n, truncate=False)
 
 
