@@ -363,3 +363,38 @@ def decode_record(b: bytes | None) -> tuple[str | None, dict | None]:
         return "invalid_utf8", None
     rec["table_name"] = rec["table_name"].decode("utf-8")
     return None, rec
+
+
+KEY_SPEC = {1: ("value_format", "int32"), 2: ("source", "string"), 3: ("version", "int32"),
+            4: ("trail_seq", "uint32"), 5: ("trail_rba", "int32"), 6: ("csn", "string"),
+            7: ("operation_time", "string")}
+CHECKPOINT_SPEC = {1: ("extract", "int32"), 2: ("source", "string"),
+                   3: ("begin_trans_trail_seq", "uint32"), 4: ("begin_trans_trail_rba", "int32"),
+                   5: ("checkpoint_time", "string")}
+
+
+def decode_flat(b: bytes | None, spec: dict) -> tuple[str | None, dict | None]:
+    """Decode a message of scalar fields; defaults for absent ones, the last
+    value for repeated ones, unknown numbers and wire types ignored."""
+    if b is None:
+        return "null_payload", None
+    out = {name: (b"" if kind == "string" else 0) for name, kind in spec.values()}
+    try:
+        fields = wire_fields(b)
+    except Bad:
+        return "malformed", None
+    for num, wt, v in fields:
+        if num not in spec:
+            continue
+        name, kind = spec[num]
+        if kind == "string" and wt == 2:
+            out[name] = v
+        elif kind in ("int32", "uint32") and wt == 0:
+            out[name] = _int32(v) if kind == "int32" else v & 0xFFFFFFFF
+    for name, kind in spec.values():
+        if kind == "string":
+            try:
+                out[name] = out[name].decode("utf-8")
+            except UnicodeDecodeError:
+                return "invalid_utf8", None
+    return None, out
