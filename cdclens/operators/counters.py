@@ -168,7 +168,11 @@ def with_prior_max(rows: DataFrame, block_offsets: int = PREFIX_BLOCK_OFFSETS) -
         .rowsBetween(_UNBOUNDED, -1)
     earlier = Window.partitionBy("topic", "partition").orderBy("_blk") \
         .rowsBetween(_UNBOUNDED, -1)
-    carry = (keyed.groupBy("topic", "partition", "_blk")
+    # Copies cannot change a maximum, so the per-block maxima come straight
+    # from the scan through a map-side partial aggregate, not from the
+    # shuffled rows.
+    carry = (rows.select("topic", "partition", "timestamp", blk.alias("_blk"))
+             .groupBy("topic", "partition", "_blk")
              .agg(F.max("timestamp").alias("_bmax"))
              .select("topic", "partition", "_blk", F.max("_bmax").over(earlier).alias("_carry")))
     return (keyed.withColumn("_within", F.max("timestamp").over(within))
