@@ -12,6 +12,7 @@ from cdclens.sinks.cells import (
 )
 from cdclens.sinks.outputs import (
     read_current,
+    read_day_text,
     to_console,
     to_topic,
     write_bulk,
@@ -21,7 +22,7 @@ from cdclens.sinks.outputs import (
 )
 
 __all__ = [
-    "CELL_KEY", "compact", "one_write_per_cell", "read_cells", "read_current", "read_latest",
+    "CELL_KEY", "compact", "one_write_per_cell", "read_cells", "read_current", "read_day_text", "read_latest",
     "to_cells", "to_console", "to_topic", "upsert_cells", "upsert_rows", "write_bulk",
     "write_current", "write_day_text", "write_ranges",
 ]

@@ -2,9 +2,11 @@
 
 A cell is (row_key, family, qualifier) -> value, last write wins, and an
 upsert leaves the other qualifiers of a row key alone.  On plain files this is
-a log of batches: each batch overwrites its own ``batch_id=N`` folder (so a
-replayed batch rewrites the same files) and readers take, per cell, the value
-of the greatest batch id.  ``compact`` folds the batches into one new store.
+a log of batches: each batch writes its own ``batch_id=N`` folder and readers
+take, per cell, the value of the greatest batch id.  A batch id names one
+immutable batch: a replay finds the folder committed and writes nothing, and
+an attempt that failed before its commit left no visible files.  Nothing is
+ever deleted.  ``compact`` folds the batches into one new store.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdclens.sinks.files import committed
+
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_SCHEMA = T.StructType([
     T.StructField("row_key", T.StringType(), False),
@@ -31,11 +35,21 @@ def one_write_per_cell(cells: DataFrame, order: str | None = None) -> DataFrame:
             .agg(F.max_by("value", order).alias("value")))
 
 
+def write_batch(rows: DataFrame, store: str, batch_id: int) -> bool:
+    """Write ``rows`` as batch ``batch_id`` of ``store`` unless that batch is
+    already committed; returns whether it wrote."""
+    folder = f"{store.rstrip('/')}/batch_id={int(batch_id)}"
+    if committed(rows.sparkSession, folder):
+        return False
+    rows.write.mode("append").parquet(folder)
+    return True
+
+
 def upsert_cells(cells: DataFrame, store: str, batch_id: int,
                  order: str | None = None) -> None:
-    """Write one batch of cell upserts; re-running a batch id replaces it."""
-    batch = one_write_per_cell(cells, order).repartition(*CELL_KEY[:1])
-    batch.write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch_id={int(batch_id)}")
+    """Write one batch of cell upserts, one write per cell; replaying a
+    committed batch id changes nothing."""
+    write_batch(one_write_per_cell(cells, order).repartition(*CELL_KEY[:1]), store, batch_id)
 
 
 def read_cells(spark: SparkSession, store: str) -> DataFrame:
@@ -69,9 +83,9 @@ def to_cells(df: DataFrame, row_key: str, fields: dict[str, str],
 
 
 def upsert_rows(rows: DataFrame, store: str, batch_id: int) -> None:
-    """Write one batch of keyed rows (one row per key); a replayed batch id
-    replaces its own folder, so replays change nothing."""
-    rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch_id={int(batch_id)}")
+    """Write one batch of keyed rows (one row per key); replaying a
+    committed batch id changes nothing."""
+    write_batch(rows, store, batch_id)
 
 
 def read_latest(spark: SparkSession, store: str, key: list[str], schema: T.StructType) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdclens.sinks.files import committed, subfolders
+
 VERSION_PREFIX = "version="
 
 
@@ -39,65 +41,56 @@ def to_console(df: DataFrame, n: int = 20) -> None:
 
 
 def write_day_text(df: DataFrame, root: str, day: str, column: str = "doc") -> str:
-    """Write one text line per row under ``root/day``, replacing only that
-    day's earlier output."""
-    target = f"{root.rstrip('/')}/{day}"
-    df.select(F.col(column).cast("string")).write.mode("overwrite").text(target)
-    return target
+    """Write one text line per row as the new version of ``root/day``;
+    ``read_day_text`` returns the latest committed version, so a rerun for a
+    day replaces that day's output and no other day's."""
+    return write_current(df.select(F.col(column).cast("string")), f"{root.rstrip('/')}/{day}",
+                         fmt="text")
 
 
-def write_bulk(docs: DataFrame, path: str) -> None:
-    """Write bulk-indexing files: each document's action line, then its
-    source line.  Action lines carry a stable id, so a replay overwrites the
-    indexed documents instead of adding copies."""
-    lines = docs.select("line_id", F.posexplode(F.array("action", "source")).alias("pos", "line"))
-    (lines.sortWithinPartitions("line_id", "pos").select("line")
-     .write.mode("overwrite").text(path))
+def read_day_text(spark: SparkSession, root: str, day: str) -> DataFrame:
+    return read_current(spark, f"{root.rstrip('/')}/{day}", fmt="text")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+def write_bulk(docs: DataFrame, path: str) -> str:
+    """Write bulk-indexing files as a new version under ``path``: each
+    document's action line, then its source line.  Action lines carry a
+    stable id, so re-indexing a replay overwrites documents instead of adding
+    copies."""
+    lines = docs.select("line_id", F.posexplode(F.array("action", "source")).alias("pos", "line"))
+    return write_current(lines.sortWithinPartitions("line_id", "pos").select("line"), path,
+                         fmt="text")
 
 
 def _committed_versions(spark: SparkSession, root: str) -> list[str]:
-    fs, jroot = _fs(spark, root)
-    if not fs.exists(jroot):
-        return []
-    jvm = spark.sparkContext._jvm
-    names = []
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name)
-    return sorted(names)
-
-
-def write_current(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    return [v for v in subfolders(spark, root, VERSION_PREFIX)
+            if committed(spark, f"{root.rstrip('/')}/{v}")]
+
+
+def write_current(df: DataFrame, root: str, partition_by: list[str] | None = None,
+                  fmt: str = "parquet") -> str:
     """Write ``df`` as the new current version of the table at ``root``.
 
     Each version is its own folder; the job commit's ``_SUCCESS`` marker makes
     it visible, so readers never see a half-written version.  Earlier
-    versions stay for readers that already opened them.
+    versions are left in place for readers that already opened them.
     """
     name = f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     target = f"{root.rstrip('/')}/{name}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.save(target)
     return target
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
+def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """Read the latest committed version of a table written by ``write_current``."""
     versions = _committed_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no committed version under {root}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{root.rstrip('/')}/{versions[-1]}")
+    reader = spark.read.format(fmt) if schema is None else spark.read.format(fmt).schema(schema)
+    return reader.load(f"{root.rstrip('/')}/{versions[-1]}")
 
 
 def write_ranges(df: DataFrame, root: str, range_col: str = "range_id",
