@@ -24,6 +24,7 @@ from cdclens.operators.changes import (
     rejected,
 )
 from cdclens.sources.log import CHANGE_LOG, CHECKPOINT_LOG, MESSAGE_ID, read_table
+from cdclens.sinks.outputs import write_current
 from cdclens.sources.scans import distinct_messages, select_partition
 
 # Defaults of the inserted-orders counter: the order table's topic partition.
@@ -46,9 +47,13 @@ def _changes(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, CHANGE_LOG)
 
 
-def change_record_decode(spark: SparkSession, tables: str) -> DataFrame:
+def change_record_decode(spark: SparkSession, tables: str,
+                         quarantine: str | None = None) -> DataFrame:
     """Decode every distinct change message into a typed row; undecodable
-    messages are left to ``change_decode_rejects``."""
+    messages go to ``change_decode_rejects`` (written to ``quarantine`` as a
+    new version when given)."""
+    if quarantine:
+        write_current(change_decode_rejects(spark, tables), quarantine)
     msgs = distinct_messages(_changes(spark, tables).select(*ENVELOPE, "value"))
     return accepted(decode_records(msgs)).select(*ENVELOPE, *RECORD_COLUMNS)
 
@@ -114,9 +119,17 @@ def inserted_order_counts(log: DataFrame, topic: str, partition: int,
 
 
 def daily_inserted_orders(spark: SparkSession, tables: str, topic: str = ORDER_TOPIC,
-                          partition: int = ORDER_PARTITION, zone: str = DEFAULT_ZONE) -> DataFrame:
+                          partition: int = ORDER_PARTITION, zone: str = DEFAULT_ZONE,
+                          quarantine: str | None = None) -> DataFrame:
     """Inserted rows per topic and local day on one topic partition; the
-    partition filter runs at the scan, before any payload is decoded."""
+    partition filter runs at the scan, before any payload is decoded.
+    Undecodable payloads of the partition, with envelope and reason, are
+    written to ``quarantine`` when given."""
+    if quarantine:
+        part = select_partition(_changes(spark, tables), topic, partition)
+        decoded = decode_records(distinct_messages(part.select(*ENVELOPE, "value")), fields=[],
+                                 keep=[*ENVELOPE, "value"])
+        write_current(rejected(decoded), quarantine)
     return inserted_order_counts(_changes(spark, tables), topic, partition, zone)
 
 
@@ -158,9 +171,12 @@ def decode_health_report(spark: SparkSession, tables: str, zone: str = DEFAULT_Z
                  F.sum(F.col("copies") - 1).alias("dup_rows")))
 
 
-def message_key_decode(spark: SparkSession, tables: str) -> DataFrame:
+def message_key_decode(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
     """Decode the protobuf message keys; null keys give no row and
-    undecodable keys are left out (see ``message_key_rejects``)."""
+    undecodable keys are left out (``message_key_rejects``, written to
+    ``quarantine`` when given)."""
+    if quarantine:
+        write_current(message_key_rejects(spark, tables), quarantine)
     msgs = distinct_messages(_changes(spark, tables).select(*MESSAGE_ID, "key")
                              .where(F.col("key").isNotNull()))
     decoded = accepted(protobuf.decode(msgs, "Key", "key", MESSAGE_ID))
@@ -181,16 +197,21 @@ def _checkpoints(spark: SparkSession, tables: str) -> DataFrame:
     return protobuf.decode(msgs, "CheckPoint", "value", ENVELOPE)
 
 
-def extractor_checkpoint_decode(spark: SparkSession, tables: str) -> DataFrame:
-    """Decode the extractor progress markers; undecodable ones are left out."""
+def extractor_checkpoint_decode(spark: SparkSession, tables: str,
+                                quarantine: str | None = None) -> DataFrame:
+    """Decode the extractor progress markers; undecodable ones are left out
+    (written to ``quarantine`` when given)."""
+    if quarantine:
+        write_current(extractor_checkpoint_rejects(spark, tables), quarantine)
     return accepted(_checkpoints(spark, tables)).select(
         *ENVELOPE, "extract", _label("extract", EXTRACT_LABELS).alias("extract_label"),
         "source", "begin_trans_trail_seq", "begin_trans_trail_rba", "checkpoint_time")
 
 
 def extractor_checkpoint_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Progress markers that cannot be decoded, with the reason."""
-    return rejected(_checkpoints(spark, tables)).select(*ENVELOPE, "reject_reason")
+    """Progress markers that cannot be decoded, with the reason and payload."""
+    msgs = distinct_messages(read_table(spark, tables, CHECKPOINT_LOG).select(*ENVELOPE, "value"))
+    return rejected(protobuf.decode(msgs, "CheckPoint", "value", [*ENVELOPE, "value"], fields=[]))
 
 
 def extractor_latest_checkpoint(spark: SparkSession, tables: str,

@@ -18,19 +18,23 @@ from cdclens.sources.log import (
     TABLE_CHANGE_LOG,
     read_table,
 )
+from cdclens.sinks.outputs import write_current
 from cdclens.sources.scans import distinct_messages
 
 JSON_LOGS = [TABLE_CHANGE_LOG, RELATION_LOG, ACTION_LOG, OP_LOG]
 
 
-def table_change_rows(log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def table_change_rows(log: DataFrame, zone: str = DEFAULT_ZONE,
+                      payload: bool = False) -> DataFrame:
     """Per message: local day, table name (``null`` when missing) and
-    ``reject_reason``.  Parsing happens before copies are removed, so only
-    these narrow columns cross the shuffle."""
+    ``reject_reason`` (with envelope and payload when ``payload``).  Parsing
+    happens before copies are removed, so only these narrow columns cross
+    the shuffle."""
     parsed = parse_payload(F.col("value"), ["TABLE_NAME"])
     rows = log.select(*MESSAGE_ID, "timestamp", "value", parsed.alias("j"))
+    extra = ["timestamp", "value"] if payload else []
     return rows.select(
-        *MESSAGE_ID,
+        *MESSAGE_ID, *extra,
         local_label(F.col("timestamp"), DASHED_DAY, zone).alias("day"),
         F.coalesce(F.col("j.TABLE_NAME"), F.lit("null")).alias("table_name"),
         reject_reason(F.col("value"), utf8_text(F.col("value")), F.col("j")).alias("reject_reason"))
@@ -43,11 +47,14 @@ def table_change_counts(log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
             .groupBy("day", "table_name").agg(F.count(F.lit(1)).alias("msg_cnt")))
 
 
-def daily_table_change_count(spark: SparkSession, tables: str,
-                             zone: str = DEFAULT_ZONE) -> DataFrame:
+def daily_table_change_count(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE,
+                             quarantine: str | None = None) -> DataFrame:
     """JSON change messages per local day and source table; case and spaces
     of names are kept, a missing name counts under ``null``, and the label is
-    the day immediately followed by the name."""
+    the day immediately followed by the name.  Unreadable payloads are
+    written to ``quarantine`` when given."""
+    if quarantine:
+        write_current(table_change_rejects(spark, tables, zone), quarantine)
     counts = table_change_counts(read_table(spark, tables, TABLE_CHANGE_LOG), zone)
     return counts.select("day", "table_name", F.concat("day", "table_name").alias("label"),
                          "msg_cnt")
@@ -55,7 +62,8 @@ def daily_table_change_count(spark: SparkSession, tables: str,
 
 def table_change_rejects(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Unreadable JSON change messages with their reason (quarantine)."""
-    rows = distinct_messages(table_change_rows(read_table(spark, tables, TABLE_CHANGE_LOG), zone))
+    rows = distinct_messages(table_change_rows(read_table(spark, tables, TABLE_CHANGE_LOG), zone,
+                                               payload=True))
     return keep_rows(rows, F.col("reject_reason").isNotNull())
 
 
@@ -89,8 +97,11 @@ def json_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return keep_rows(rows, F.col("reason").isNotNull()).withColumn("text", utf8_text(F.col("value")))
 
 
-def json_reject_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Unreadable messages per JSON log and reason, with the log's total."""
+def json_reject_summary(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Unreadable messages per JSON log and reason, with the log's total;
+    the rejected messages are written to ``quarantine`` when given."""
+    if quarantine:
+        write_current(json_rejects(spark, tables), quarantine)
     rows = distinct_messages(json_payload_reasons(spark, tables).select(
         "source", *MESSAGE_ID, "reason"))
     counts = rows.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejected_cnt"))
@@ -110,14 +121,22 @@ def payload_text_decode(spark: SparkSession, tables: str) -> DataFrame:
                        utf8_has_bad_bytes(F.col("value")).alias("bad_bytes"))
 
 
-def topic_dump_text(spark: SparkSession, tables: str) -> DataFrame:
-    """Every non-null JSON change payload as UTF-8 text, copies included."""
+def topic_dump_text(spark: SparkSession, tables: str, output: str | None = None,
+                    quarantine: str | None = None) -> DataFrame:
+    """Every non-null JSON change payload as UTF-8 text, copies included.
+    Given ``output``, the texts are written there as lines; rows with a null
+    payload go to ``quarantine``."""
     log = read_table(spark, tables, TABLE_CHANGE_LOG)
-    return log.where(F.col("value").isNotNull()).select(
+    if quarantine:
+        write_current(log.where(F.col("value").isNull()).select(*MESSAGE_ID, "timestamp"), quarantine)
+    out = log.where(F.col("value").isNotNull()).select(
         *MESSAGE_ID, utf8_text(F.col("value")).alias("text"))
+    if output:
+        write_current(out.select("text"), output, fmt="text")
+    return out
 
 
-def topic_dump_with_metadata(spark: SparkSession, tables: str) -> DataFrame:
+def topic_dump_with_metadata(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every change-log record, copies included, as one text line with its
     metadata and the payload in hex (the legacy dump layout, including
     its missing separator before ``timestep``, so existing parsers keep working)."""
@@ -129,7 +148,10 @@ def topic_dump_with_metadata(spark: SparkSession, tables: str) -> DataFrame:
         F.lit(", offset="), F.col("offset").cast("string"),
         F.lit(", mesg='"), F.coalesce(hex_text(F.col("value")), F.lit("null")),
         F.lit("'}"))
-    return log.select(*MESSAGE_ID, line.alias("line"))
+    out = log.select(*MESSAGE_ID, line.alias("line"))
+    if output:
+        write_current(out.select("line"), output, fmt="text")
+    return out
 
 
 TOPIC_DUMP_WITH_METADATA_SQL = """
