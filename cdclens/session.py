@@ -37,13 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job-owned tables.
 
     Read from the session: the checkpoint folder set on the context, else the
-    ``spark.checkpoint.dir`` setting.  There is no fallback to a machine-local
-    folder; a cluster must name a shared one.
+    ``spark.checkpoint.dir`` setting, else a ``cdclens`` folder under the
+    session's warehouse directory (shared storage on a cluster).  Nothing
+    here picks a machine-local temporary folder.
     """
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            folder = f"{warehouse.rstrip('/')}/cdclens"
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "

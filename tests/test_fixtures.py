@@ -197,3 +197,14 @@ def test_literals(spark):
     assert docs[1] == {t: t + "7" for t in "abcde"}
     assert docs[2] == {"": "7"} and docs[3] == {} and docs[4] == {"a": "a7", "": "7", "b": "b7"}
     assert docs[5] == {"x": "x7", "X": "X7"} and 6 not in docs
+
+
+def test_labels_do_not_depend_on_session_zone(spark, log_tables):
+    before = sorted(tuple(r) for r in counters.hourly_message_count(spark, log_tables).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        after = sorted(tuple(r) for r in counters.hourly_message_count(spark, log_tables).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert after == before
