@@ -360,3 +360,35 @@ def counter_expiry(spark: SparkSession, tables: str, ttl_days: int = 31,
     return (per.withColumn("expires_at", expires).withColumn("as_of", as_of)
             .where(F.col("expires_at") > F.col("as_of"))
             .select("topic", "partition", "day", "msg_cnt", "last_write", "expires_at"))
+
+
+COUNT_RECONCILIATION_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM change_log),
+d AS (SELECT topic, "partition", strftime({_LOCAL}, '%Y%m%d') AS day, count(*) AS day_cnt
+      FROM m GROUP BY ALL),
+h AS (SELECT topic, "partition", substr(hour, 1, 8) AS day, CAST(sum(n) AS BIGINT) AS hours_sum
+      FROM (SELECT topic, "partition", strftime({_LOCAL}, '%Y%m%d%H') AS hour, count(*) AS n
+            FROM m GROUP BY ALL) GROUP BY ALL),
+w AS (SELECT topic, "partition", strftime({_LOCAL}, '%Y%m%d') AS day,
+             {_WEND.format(size=120000000)} AS wend, count(*) AS n FROM m GROUP BY ALL),
+c AS (SELECT topic, "partition", day,
+             CAST(arg_max(run, wend) AS BIGINT) AS curve_last
+      FROM (SELECT *, sum(n) OVER (PARTITION BY topic, "partition", day ORDER BY wend) AS run FROM w)
+      GROUP BY ALL)
+SELECT d.topic, d."partition", d.day, day_cnt, hours_sum, curve_last,
+       day_cnt = hours_sum AND day_cnt = curve_last AS consistent
+FROM d JOIN h USING (topic, "partition", day) JOIN c USING (topic, "partition", day)
+"""
+
+
+def _cells_of(sql: str, value: str, qualifier: str | None = None) -> str:
+    q = f"'{qualifier}'" if qualifier else "point"
+    return f"SELECT row_key, 'F1' AS family, {q} AS qualifier, CAST({value} AS VARCHAR) AS value FROM ({sql})"
+
+
+COUNTER_CELL_STORE_SQL = " UNION ALL ".join([
+    _cells_of(DAILY_MESSAGE_COUNT_SQL, "msg_cnt", "DAY_CNT"),
+    _cells_of(HOURLY_MESSAGE_COUNT_SQL, "msg_cnt", "HOUR_CNT"),
+    _cells_of(WINDOW_CUMULATIVE_COUNT_SQL, "cum_cnt", "MINUTE_CNT"),
+    _cells_of(INTRADAY_COUNT_CURVE_SQL, "day_cnt"),
+])

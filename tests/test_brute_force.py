@@ -132,3 +132,9 @@ def test_payload_text_decode(spark, tables):
     got = {(r.topic, r.partition, r.offset): (r.text, r.bad_bytes)
            for r in texts.payload_text_decode(spark, tables).collect()}
     assert got == want
+
+
+def test_range_write_ids(spark, tables):
+    bounds = split_keys(8)
+    for r in relations.relation_range_write(spark, tables).collect():
+        assert r.range_id == sum(1 for b in bounds if b <= r.row_key)

@@ -19,6 +19,8 @@ CASES = [
     (counters.late_row_summary, counters.LATE_ROW_SUMMARY_SQL),
     (counters.partition_share_report, counters.PARTITION_SHARE_REPORT_SQL),
     (counters.partition_offset_summary, counters.PARTITION_OFFSET_SUMMARY_SQL),
+    (counters.count_reconciliation, counters.COUNT_RECONCILIATION_SQL),
+    (counters.counter_cell_store, counters.COUNTER_CELL_STORE_SQL),
     (texts.topic_dump_with_metadata, texts.TOPIC_DUMP_WITH_METADATA_SQL),
     (scans.topic_list_scan, scans.TOPIC_LIST_SCAN_SQL),
     (scans.topic_pattern_scan, scans.TOPIC_PATTERN_SCAN_SQL),
