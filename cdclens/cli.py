@@ -51,6 +51,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"cdclens-{args.job}")
     log = _source(spark, args)
     trig = {"trigger": args.trigger} if args.trigger else {}
+    # Copies with one message id exist only in file exports; Kafka reads each
+    # offset once, so the Kafka jobs keep no de-duplication state.
+    trig["dedup"] = bool(args.files)
     ck = args.checkpoint.rstrip("/")
     if args.job in ("daily-count", "hourly-count"):
         unit = "day" if args.job == "daily-count" else "hour"
@@ -65,6 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         queries = list(jobs.start_table_change_counter(log, args.store, f"{ck}/counts",
                                                        args.quarantine, f"{ck}/rejects", **trig))
     elif args.job == "relation-index":
+        trig.pop("dedup")
         queries = [jobs.start_relation_index(log, args.store, ck, args.quarantine, **trig)]
     else:
         kafka = {"kafka.bootstrap.servers": args.out_bootstrap, "topic": args.out_topic} \

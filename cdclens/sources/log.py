@@ -6,6 +6,7 @@ same fixed envelope.  Schemas are never inferred.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Mapping
 
@@ -78,24 +79,48 @@ def _is_dir(path: str) -> bool:
 def kafka_options(bootstrap_servers: str, topics: str | Iterable[str] | None = None,
                   pattern: str | None = None, starting: str | None = None,
                   security: Mapping[str, str] | None = None,
-                  extra: Mapping[str, str] | None = None) -> dict[str, str]:
+                  extra: Mapping[str, str] | None = None,
+                  assign: Mapping[str, Iterable[int]] | None = None,
+                  starting_offsets: Mapping[tuple[str, int], int] | None = None,
+                  starting_timestamp_ms: int | None = None) -> dict[str, str]:
     """Options for Spark's Kafka source.
 
-    ``topics`` is one name, a comma-separated list or an iterable; ``pattern``
-    subscribes to every topic whose whole name matches.  ``starting`` is
-    ``earliest``, ``latest`` or a JSON offset map.  ``security`` carries the
-    caller's TLS or SASL settings (``kafka.security.protocol``,
-    ``kafka.ssl.truststore.location``, ...); no credentials live here.
+    Exactly one subscription: ``topics`` (one name, a comma-separated list or
+    an iterable), ``pattern`` (every topic whose whole name matches) or
+    ``assign`` (topic -> partitions).  Start: ``starting`` is ``earliest``
+    or ``latest``; ``starting_offsets`` gives inclusive offsets per
+    (topic, partition), the others starting at ``starting`` (default
+    earliest); ``starting_timestamp_ms`` seeks every partition to its first
+    offset at or after that time, or its end when there is none.
+    ``security`` carries the caller's TLS or SASL settings
+    (``kafka.security.protocol``, ``kafka.ssl.truststore.location``, ...);
+    no credentials live here.
     """
-    if (topics is None) == (pattern is None):
-        raise ValueError("give exactly one of topics or pattern")
+    if sum(x is not None for x in (topics, pattern, assign)) != 1:
+        raise ValueError("give exactly one of topics, pattern or assign")
     opts = {"kafka.bootstrap.servers": bootstrap_servers}
     if topics is not None:
         names = topics.split(",") if isinstance(topics, str) else list(topics)
         opts["subscribe"] = ",".join(n for n in names if n)
-    else:
+    elif pattern is not None:
         opts["subscribePattern"] = pattern
-    if starting:
+    else:
+        opts["assign"] = json.dumps({t: sorted(int(p) for p in ps) for t, ps in assign.items()})
+    if starting_offsets:
+        # Kafka's offset map uses -2 for "earliest" and -1 for "latest".
+        default = -1 if starting == "latest" else -2
+        by_topic: dict[str, dict[str, int]] = {}
+        for (t, p), o in starting_offsets.items():
+            by_topic.setdefault(t, {})[str(int(p))] = int(o)
+        if assign:
+            for t, ps in assign.items():
+                for p in ps:
+                    by_topic.setdefault(t, {}).setdefault(str(int(p)), default)
+        opts["startingOffsets"] = json.dumps(by_topic)
+    elif starting_timestamp_ms is not None:
+        opts["startingTimestamp"] = str(int(starting_timestamp_ms))
+        opts["startingOffsetsByTimestampStrategy"] = "latest"
+    elif starting:
         opts["startingOffsets"] = starting
     opts.update(security or {})
     opts.update(extra or {})
