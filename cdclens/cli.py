@@ -14,22 +14,25 @@ from __future__ import annotations
 import argparse
 
 from cdclens.session import build_session
-from cdclens.sources.log import kafka_options, read_kafka, read_log_stream
+from cdclens.sources.log import kafka_options, read_kafka, read_log, read_log_stream
 from cdclens.streaming import jobs
 
 
 def _source(spark, args):
     if args.files:
-        return read_log_stream(spark, args.files, args.max_files)
+        log = read_log_stream(spark, args.files, args.max_files)
+        if args.start_ms is not None:
+            log = jobs.seek_stream(log, read_log(spark, args.files), args.start_ms)
+        return log
     opts = kafka_options(args.bootstrap, topics=args.topics, pattern=args.pattern,
-                         starting=args.starting,
+                         starting=args.starting, starting_timestamp_ms=args.start_ms,
                          security=dict(kv.split("=", 1) for kv in args.kafka_option))
     return read_kafka(spark, opts, streaming=True)
 
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="cdclens")
-    p.add_argument("job", choices=["daily-count", "hourly-count", "window-totals",
+    p.add_argument("job", choices=["daily-count", "hourly-count", "window-totals", "intraday-curve",
                                    "inserted-orders", "table-changes", "relation-index",
                                    "action-extract", "attribute-extract"])
     p.add_argument("--files")
@@ -38,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--topics")
     p.add_argument("--pattern")
     p.add_argument("--starting")
+    p.add_argument("--start-ms", type=int, help="seek every partition to this epoch-ms time")
+    p.add_argument("--day-cnt", type=int, default=1, help="days a curve's day state is kept, halved")
     p.add_argument("--kafka-option", action="append", default=[])
     p.add_argument("--store", help="output table folder")
     p.add_argument("--checkpoint", required=True)
@@ -61,6 +66,9 @@ def main(argv: list[str] | None = None) -> None:
         queries = [jobs.start_bucket_counter(log, args.store, ck, unit, delay, **trig)]
     elif args.job == "window-totals":
         queries = [jobs.start_running_totals(log, args.store, ck, **trig)]
+    elif args.job == "intraday-curve":
+        queries = [jobs.start_running_totals(log, args.store, ck, per_day=True,
+                                             expire_ms=2 * args.day_cnt * 86_400_000, **trig)]
     elif args.job == "inserted-orders":
         queries = list(jobs.start_inserted_orders(log, args.store, f"{ck}/counts", args.quarantine,
                                                   f"{ck}/rejects", "ogg.ord.trade", 31, **trig))
