@@ -398,3 +398,23 @@ def decode_flat(b: bytes | None, spec: dict) -> tuple[str | None, dict | None]:
             except UnicodeDecodeError:
                 return "invalid_utf8", None
     return None, out
+
+
+def column_entries(b: bytes) -> list[tuple[bool, int, dict]]:
+    """(is_key, pos, column fields) of each Column of a decodable Record."""
+    out = {True: [], False: []}
+    for num, wt, v in wire_fields(b):
+        if num in (16, 17) and wt == 2:
+            col = {"index": 0, "name": "", "old_have": False, "new_have": False,
+                   "old_null": False, "new_null": False, "old_value": b"", "new_value": b""}
+            for cn, cwt, cv in wire_fields(v):
+                if cn == 1 and cwt == 0:
+                    col["index"] = _int32(cv)
+                elif cn == 2 and cwt == 2:
+                    col["name"] = cv.decode("utf-8")
+                elif cn in (3, 4, 5, 6) and cwt == 0:
+                    col[["old_have", "new_have", "old_null", "new_null"][cn - 3]] = cv != 0
+                elif cn in (7, 8) and cwt == 2:
+                    col["old_value" if cn == 7 else "new_value"] = cv
+            out[num == 16].append(col)
+    return [(k, i, c) for k in (True, False) for i, c in enumerate(out[k])]

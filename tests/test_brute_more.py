@@ -79,3 +79,33 @@ def test_watermark_drop_report_accounts_for_input(spark, tables):
     report = jobs.watermark_drop_report(spark, tables).collect()
     assert sum(r.input_rows for r in report) == len(brute.load(tables, "change_log"))
     assert all(r.dropped_rows >= 0 for r in report)
+
+
+def test_column_image_rows_content(spark, tables):
+    def state(have, null):
+        return "absent" if not have else "null" if null else "value"
+
+    want = set()
+    for r in brute.distinct(brute.load(tables, "change_log")):
+        reason, rec = brute.decode_record(r["value"])
+        if reason is not None:
+            continue
+        for is_key, pos, c in brute.column_entries(r["value"]):
+            old, new = state(c["old_have"], c["old_null"]), state(c["new_have"], c["new_null"])
+            want.add((r["topic"], r["partition"], r["offset"], rec["table_name"], rec["operation_type"],
+                      is_key, pos, c["index"], c["name"], old,
+                      c["old_value"] if old == "value" else None, new,
+                      c["new_value"] if new == "value" else None))
+    got = set(rows_of(decoding.column_image_rows(spark, tables)))
+    assert got == want
+
+
+def test_relation_json_fields(spark, tables):
+    from cdclens.plans import relations
+    want = set()
+    for r in brute.distinct(brute.load(tables, "relation_log")):
+        reason, f = brute.relation_reason(r)
+        if reason in ("null_payload", "unparseable"):
+            continue
+        want.add((r["topic"], r["partition"], r["offset"], *[f[k] for k in brute.REL]))
+    assert set(rows_of(relations.relation_json_fields(spark, tables))) == want
