@@ -37,17 +37,35 @@ def text_schema(fields: Iterable[str], variants: Iterable[str] = ()) -> T.Struct
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` as one JSON object into ``schema``.
+    """Parse ``text`` as a JSON object into ``schema`` (strict JSON: no
+    single quotes, no NaN or Infinity).
 
-    Null or blank text gives a null struct; text that is not a single JSON
-    object sets the corrupt-record member.
+    Null or blank text gives a null struct; text that does not start with a
+    well-formed JSON object sets the corrupt-record member.  The parser stops
+    after the first value, so ``is_object`` also checks what follows it.
     """
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+                                      "allowSingleQuotes": "false",
+                                      "allowNonNumericNumbers": "false"})
 
 
-def is_object(parsed: Column) -> Column:
-    """True when ``parsed`` came from one well-formed JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+def only_one_value(text: Column) -> Column:
+    """True when ``text`` holds one JSON value ending in ``}`` and nothing
+    after it but white space.
+
+    Spark's JSON readers ignore whatever follows the first value.  Wrapped
+    as ``[text,0]``, text with anything after its first value either fails
+    to parse or gives an array whose length is not 2.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    return (text.rlike("\\}[ \\t\\r\\n]*$")
+            & F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False)))
+
+
+def is_object(parsed: Column, text: Column) -> Column:
+    """True when ``text`` is exactly one well-formed JSON object, parsed
+    into ``parsed``."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & only_one_value(text)
 
 
 def is_blank(text: Column) -> Column:
@@ -59,7 +77,7 @@ def reject_reason(payload: Column, text: Column, parsed: Column) -> Column:
     ``malformed`` (not exactly one JSON object), or null when readable."""
     return (F.when(payload.isNull(), F.lit(NULL_PAYLOAD))
             .when(is_blank(text), F.lit(EMPTY_PAYLOAD))
-            .when(~is_object(parsed), F.lit(MALFORMED)))
+            .when(~is_object(parsed, text), F.lit(MALFORMED)))
 
 
 def parse_payload(payload: Column, fields: Iterable[str], variants: Iterable[str] = ()) -> Column:
@@ -93,7 +111,8 @@ def unwrap(df: DataFrame, doc: str, fields: Iterable[str]) -> DataFrame:
               .withColumn("_inner", parse_object(F.col("_text"), text_schema(fields))))
     form = (F.when(F.col("_kind") == "missing", F.lit("missing"))
             .when(F.col("_kind") == "object", F.lit("object"))
-            .when((F.col("_kind") == "string") & is_object(F.col("_inner")), F.lit("string"))
+            .when((F.col("_kind") == "string") & is_object(F.col("_inner"), F.col("_text")),
+                  F.lit("string"))
             .otherwise(F.lit("invalid")))
     formed = parsed.withColumn("inner_form", form)
     ok = F.col("inner_form").isin("object", "string")

@@ -109,13 +109,13 @@ def _arrow_type(kind: str) -> pa.DataType:
     return pa.list_(_COLUMN_ARROW) if kind == "Column*" else _ARROW_TYPES[kind]
 
 
-_CLASSES: dict = {}
-
-
 def _classes() -> dict:
-    """Message classes built from the field tables (once per process)."""
-    if _CLASSES:
-        return _CLASSES
+    """Message classes built from the field tables.
+
+    Built once per call (a decoding task builds them once per partition);
+    nothing is cached at module level, because the module ships to workers
+    by value and a cache would travel with it.
+    """
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
     fdp = descriptor_pb2.FileDescriptorProto(
@@ -140,10 +140,8 @@ def _classes() -> dict:
                 f.label = descriptor_pb2.FieldDescriptorProto.LABEL_OPTIONAL
     pool = descriptor_pool.DescriptorPool()
     pool.Add(fdp)
-    for name in MESSAGES:
-        _CLASSES[name] = message_factory.GetMessageClass(
-            pool.FindMessageTypeByName(f"cdclens.changes.{name}"))
-    return _CLASSES
+    return {name: message_factory.GetMessageClass(pool.FindMessageTypeByName(f"cdclens.changes.{name}"))
+            for name in MESSAGES}
 
 
 def _utf8_ok(raw: bytes) -> bool:
@@ -202,12 +200,12 @@ class _Columns:
         return pa.ListArray.from_arrays(pa.array(self.offsets, type=pa.int32()), values, mask=mask)
 
 
-def decode_one(message: str, data: bytes | None):
+def decode_one(message: str, data: bytes | None, classes: dict | None = None):
     """Decode one payload: (reject_reason or None, parsed message or None)."""
     if data is None:
         return NULL_PAYLOAD, None
     spec = MESSAGES[message]
-    msg = _classes()[message]()
+    msg = (classes or _classes())[message]()
     try:
         msg.ParseFromString(data)
     except Exception:

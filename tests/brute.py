@@ -39,12 +39,16 @@ class Bad(Exception):
     pass
 
 
+def _not_json(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def parse_object(s: str | None):
     """The parsed object, or raise Bad for text that is not one JSON object."""
     if s is None or s.strip(" \t\r\n") == "":
         raise Bad("empty")
     try:
-        v = json.loads(s)
+        v = json.loads(s, parse_constant=_not_json)
     except ValueError:
         raise Bad("malformed")
     if not isinstance(v, dict):

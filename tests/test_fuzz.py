@@ -12,12 +12,14 @@ import brute
 from cdclens.operators import protobuf
 from conftest import DATA
 
+CLASSES = protobuf._classes()
+
 SAMPLES = [v for v in pq.read_table(f"{DATA}/sf0.001/change_log.parquet", columns=["value"])
            .column(0).to_pylist() if v]
 
 
 def _same(data: bytes) -> None:
-    reason, msg = protobuf.decode_one("Record", data)
+    reason, msg = protobuf.decode_one("Record", data, CLASSES)
     want_reason, rec = brute.decode_record(data)
     assert reason == want_reason, data.hex()
     if reason is None:
@@ -74,3 +76,40 @@ def test_random_keys_salt_and_range(spark):
         h = hashlib.sha1(r.t.encode("utf-8")).hexdigest()
         assert r.k == h[-3:] + r.s + h
         assert r.r == sum(1 for b in bounds if b <= r.k)
+
+
+def test_damaged_json_is_classified_like_the_json_module(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from cdclens.functions.text import utf8_text
+    from cdclens.operators.json_messages import parse_payload, reject_reason
+
+    payloads = [v for t in ["table_change_log", "relation_log", "action_log", "op_log"]
+                for v in pq.read_table(f"{DATA}/sf0.001/{t}.parquet", columns=["value"])
+                .column(0).to_pylist() if v]
+    rng = random.Random(5)
+    cases = []
+    for _ in range(4000):
+        v = rng.choice(payloads)
+        i = rng.randrange(len(v))
+        k = rng.random()
+        if k < 0.25:
+            d = v[:i]
+        elif k < 0.5:
+            d = v[:i] + bytes([rng.randrange(256)]) + v[i + 1:]
+        elif k < 0.7:
+            d = v[:i] + bytes([rng.choice(b'{}[]",: \n\\0eE.-+\'')]) + v[i:]
+        elif k < 0.8:
+            d = v.replace(b'"', b"'", 2)
+        elif k < 0.9:
+            d = v + bytes([rng.choice(b" \n\t}x]0")])
+        else:
+            d = v.replace(b':"', b":NaN,\"x\":\"", 1)
+        cases.append((d,))
+    df = spark.createDataFrame(cases, "value binary")
+    text = utf8_text(F.col("value"))
+    got = df.select("value", reject_reason(F.col("value"), text, parse_payload(F.col("value"), [])).alias("r"))
+    for r in got.collect():
+        assert r.r == brute.json_reason(bytes(r.value)), bytes(r.value)
