@@ -18,9 +18,10 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     most ``max_rows`` rows; otherwise both sides shuffle on the join keys.
 
     ``small`` is persisted so the size check and the join compute it once
-    (executor loss only means it is recomputed from its lineage).
+    (executor loss only means it is recomputed from its lineage).  ``big``
+    may be a stream joined with a static ``small`` side.
     """
-    if big.isStreaming or small.isStreaming:
+    if small.isStreaming:
         return big.join(small, on, how)
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.limit(max_rows + 1).count() <= max_rows:
