@@ -54,8 +54,9 @@ def only_one_value(text: Column) -> Column:
     after it but white space.
 
     Spark's JSON readers ignore whatever follows the first value.  Wrapped
-    as ``[text,0]``, text with anything after its first value either fails
-    to parse or gives an array whose length is not 2.
+    as ``[text,0]``, text with anything after its first value fails to
+    parse or gives an array whose length is not 2; the one escape, trailing
+    text that itself closes the array (``,0]``), cannot also end in ``}``.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
     return (text.rlike("\\}[ \\t\\r\\n]*$")
