@@ -80,3 +80,22 @@ def test_table_change_latency(spark, tables):
         if timed:
             assert abs(g.max_ms - timed[-1]) < 1e-6
             assert g.p50_ms in timed and g.p95_ms in timed and g.p50_ms <= g.p95_ms
+
+
+def test_relation_conflicts(spark, tables):
+    from cdclens.plans import relations
+    groups = defaultdict(list)
+    for r in brute.load(tables, "relation_log"):
+        reason, f = brute.relation_reason(r)
+        if reason is None:
+            groups[(f["TRADE_ID"], f["SYS_CODE"])].append(r)
+    want = {}
+    for k, rows in groups.items():
+        if len({r["partition"] for r in rows}) > 1:
+            by_offset = max(rows, key=lambda r: r["offset"])
+            by_time = max(rows, key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+            want[k] = (by_offset["partition"], by_offset["offset"], by_time["partition"], by_time["offset"])
+    got = {(r.trade_id, r.sys_code): (r.offset_winner_partition, r.offset_winner_offset,
+                                      r.time_winner_partition, r.time_winner_offset)
+           for r in relations.relation_conflicts(spark, tables).collect()}
+    assert got == want
