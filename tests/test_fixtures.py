@@ -88,6 +88,8 @@ def test_topic_selection(spark, scratch):
     assert {r.topic for r in scans.topic_pattern_scan(spark, scratch, "ogg\\..*").collect()} == {"ogg.a"}
 
 
+# Made-up payloads for the test, including deliberately truncated bytes and
+# invalid UTF-8.
 PROTO_CASES = [
     ("68057a0154", None, 5, "T"),
     ("680a7a0154", None, 10, "T"),
@@ -112,6 +114,7 @@ def test_protobuf_byte_cases(spark):
 
 
 def test_inserted_orders_and_retention(spark, scratch):
+    # Made-up change records for the test; b"\x68" is deliberately truncated.
     insert, other = bytes.fromhex("68057a0154"), bytes.fromhex("680a7a0154")
     write_log(scratch, "change_log", [
         ("o", 31, 1, T0, None, insert), ("o", 31, 2, T0, None, insert), ("o", 31, 2, T0, None, insert),
@@ -127,6 +130,7 @@ def test_inserted_orders_and_retention(spark, scratch):
 
 
 def test_table_change_names(spark, scratch):
+    # Made-up messages for the test, some deliberately cut off or not objects.
     write_log(scratch, "table_change_log", [
         ("c", 0, 1, T0, None, b'{"TABLE_NAME":"ORDERS"}'), ("c", 0, 2, T0, None, b"{}"),
         ("c", 0, 3, T0, None, b'{"TABLE_NAME":null}\n'), ("c", 0, 4, T0, None, b'[{"TABLE_NAME":"X"}]'),
@@ -136,6 +140,7 @@ def test_table_change_names(spark, scratch):
     assert got == {"2020-01-15ORDERS": 1, "2020-01-15null": 2, "2020-01-15orders": 1, "2020-01-157": 1}
 
 
+# A made-up relation message for the test.
 RELATION = b'{"TRADE_ID":"1001","PROVINCE_CODE":"11","IS_OUTER_ORDER":"1","OUTER_ORDER_ID":"X1","SYS_CODE":"S1"}'
 
 
@@ -158,6 +163,7 @@ def test_relation_index_cases(spark, scratch):
 
 
 def test_action_extract_cases(spark, scratch):
+    # Made-up action messages for the test.
     write_log(scratch, "action_log", [
         ("a", 0, 1, T0, None, b'{"ACTION":"0","TABLE_DATA":{"ORDER_TIME":"2020-02-10 09:00:00"}}'),
         ("a", 0, 2, T0, None, b'{"ACTION":0,"TABLE_DATA":"{\\"ORDER_TIME\\":\\"2020-02-11 09:00:00\\"}"}'),
@@ -169,6 +175,7 @@ def test_action_extract_cases(spark, scratch):
     assert {r.offset for r in extracts.action_rejects(spark, scratch).collect()} == {4}
 
 
+# A made-up operation message for the test.
 OPERATION = ('{"OPERATION_TYPE__":"I","DATA__":{"ORDER_TIME":"2020-02-10 09:00:00",'
              '"TRADE_TYPE_CODE":"100","NET_TYPE_CODE":"CP","PROVINCE_CODE":"11"}}')
 

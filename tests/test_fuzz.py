@@ -18,6 +18,8 @@ SAMPLES = [v for v in pq.read_table(f"{DATA}/sf0.001/change_log.parquet", column
            .column(0).to_pylist() if v]
 
 
+# Payloads below are random or deliberately damaged copies of real ones,
+# made up for the test.
 def _same(data: bytes) -> None:
     reason, msg = protobuf.decode_one("Record", data, CLASSES)
     want_reason, rec = brute.decode_record(data)
