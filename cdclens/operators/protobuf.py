@@ -16,6 +16,7 @@ Python workers by value and workers need not have the package installed.
 
 from __future__ import annotations
 
+import operator
 import sys
 from collections.abc import Iterator
 
@@ -167,25 +168,22 @@ def _valid_strings(msg, strings: list[str], repeated: list[str]) -> bool:
 
 
 class _Columns:
-    """Column-wise builder of a list<struct Column> Arrow array."""
+    """Column-wise builder of a list<struct Column> Arrow array.
+
+    One ``attrgetter`` call reads all fields of a column; the rows are
+    transposed into Arrow children once per batch.
+    """
+
+    _get = operator.attrgetter(*[n for _, n, _ in COLUMN_FIELDS])
 
     def __init__(self):
         self.offsets = [0]
         self.valid = []
-        self.fields = {n: [] for _, n, _ in COLUMN_FIELDS}
+        self.rows = []
 
     def add(self, cols) -> None:
-        f = self.fields
-        for c in cols:
-            f["index"].append(c.index)
-            f["name"].append(c.name.decode("utf-8"))
-            f["old_have"].append(c.old_have)
-            f["new_have"].append(c.new_have)
-            f["old_null"].append(c.old_null)
-            f["new_null"].append(c.new_null)
-            f["old_value"].append(c.old_value)
-            f["new_value"].append(c.new_value)
-        self.offsets.append(len(f["index"]))
+        self.rows.extend(map(self._get, cols))
+        self.offsets.append(len(self.rows))
         self.valid.append(True)
 
     def add_null(self) -> None:
@@ -193,9 +191,13 @@ class _Columns:
         self.valid.append(False)
 
     def array(self) -> pa.Array:
-        values = pa.StructArray.from_arrays(
-            [pa.array(self.fields[n], type=_ARROW_TYPES[k]) for _, n, k in COLUMN_FIELDS],
-            fields=list(_COLUMN_ARROW))
+        columns = list(zip(*self.rows)) if self.rows else [()] * len(COLUMN_FIELDS)
+        children = []
+        for (_, n, k), values in zip(COLUMN_FIELDS, columns):
+            if k == "string":
+                values = [v.decode("utf-8") for v in values]
+            children.append(pa.array(values, type=_ARROW_TYPES[k]))
+        values = pa.StructArray.from_arrays(children, fields=list(_COLUMN_ARROW))
         mask = pa.array([not v for v in self.valid], type=pa.bool_())
         return pa.ListArray.from_arrays(pa.array(self.offsets, type=pa.int32()), values, mask=mask)
 
