@@ -24,7 +24,16 @@ def _source(spark, args):
         if args.start_ms is not None:
             log = jobs.seek_stream(log, read_log(spark, args.files), args.start_ms)
         return log
-    opts = kafka_options(args.bootstrap, topics=args.topics, pattern=args.pattern,
+    assign = None
+    if args.assign:
+        assign = {}
+        for item in args.assign.split(","):
+            topic, part = item.rsplit(":", 1)
+            assign.setdefault(topic, []).append(int(part))
+    elif args.job == "inserted-orders" and not (args.topics or args.pattern):
+        # Fetch only the counted partition instead of filtering after the read.
+        assign = {args.order_topic: [args.order_partition]}
+    opts = kafka_options(args.bootstrap, topics=args.topics, pattern=args.pattern, assign=assign,
                          starting=args.starting, starting_timestamp_ms=args.start_ms,
                          security=dict(kv.split("=", 1) for kv in args.kafka_option))
     return read_kafka(spark, opts, streaming=True)
@@ -40,6 +49,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--bootstrap")
     p.add_argument("--topics")
     p.add_argument("--pattern")
+    p.add_argument("--assign", help="topic:partition,... to read only those partitions")
+    p.add_argument("--order-topic", default="ogg.ord.trade")
+    p.add_argument("--order-partition", type=int, default=31)
     p.add_argument("--starting")
     p.add_argument("--start-ms", type=int, help="seek every partition to this epoch-ms time")
     p.add_argument("--day-cnt", type=int, default=1, help="days a curve's day state is kept, halved")
@@ -71,7 +83,8 @@ def main(argv: list[str] | None = None) -> None:
                                              expire_ms=2 * args.day_cnt * 86_400_000, **trig)]
     elif args.job == "inserted-orders":
         queries = list(jobs.start_inserted_orders(log, args.store, f"{ck}/counts", args.quarantine,
-                                                  f"{ck}/rejects", "ogg.ord.trade", 31, **trig))
+                                                  f"{ck}/rejects", args.order_topic,
+                                                  args.order_partition, **trig))
     elif args.job == "table-changes":
         queries = list(jobs.start_table_change_counter(log, args.store, f"{ck}/counts",
                                                        args.quarantine, f"{ck}/rejects", **trig))
