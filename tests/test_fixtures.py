@@ -215,3 +215,26 @@ def test_labels_do_not_depend_on_session_zone(spark, log_tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert after == before
+
+
+def test_key_spread_over_partitions(spark, scratch):
+    # Made-up relation messages for the test: one key in two partitions.
+    x1 = RELATION.replace(b"X1", b"A")
+    x2 = RELATION.replace(b"X1", b"B")
+    x3 = RELATION.replace(b"X1", b"C")
+    write_log(scratch, "relation_log", [
+        ("r", 0, 10, T0 + 5000, None, x1),
+        ("r", 1, 3, T0 + 9000, None, x2),
+        ("r", 0, 11, T0 + 7000, None, x3)])
+    rows = relations.order_relation_index(spark, scratch).collect()
+    assert [r.outer_order_id for r in rows] == ["B"]
+    conflict = relations.relation_conflicts(spark, scratch).collect()
+    assert len(conflict) == 1
+    c = conflict[0]
+    assert (c.offset_winner_partition, c.offset_winner_offset) == (0, 11)
+    assert (c.time_winner_partition, c.time_winner_offset, c.winners_differ) == (1, 3, True)
+    history = sorted((r.change_no, r.partition, r.offset, r.outer_order_id, list(r.changed_fields))
+                     for r in relations.relation_index_history(spark, scratch).collect())
+    assert history == [(1, 0, 10, "A", ["province_code", "is_outer_order", "outer_order_id"]),
+                       (2, 0, 11, "C", ["outer_order_id"]),
+                       (3, 1, 3, "B", ["outer_order_id"])]
