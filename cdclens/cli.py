@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--order-partition", type=int, default=31)
     p.add_argument("--starting")
     p.add_argument("--start-ms", type=int, help="seek every partition to this epoch-ms time")
-    p.add_argument("--day-cnt", type=int, default=1, help="days a curve's day state is kept, halved")
+    p.add_argument("--day-cnt", type=int, default=1, help="a day's curve state is cleared 2 x this many days after its last write")
     p.add_argument("--kafka-option", action="append", default=[])
     p.add_argument("--store", help="output table folder")
     p.add_argument("--checkpoint", required=True)
