@@ -3,6 +3,7 @@
 from cdclens.sinks.cells import (
     CELL_KEY,
     compact,
+    compact_rows,
     one_write_per_cell,
     read_cells,
     read_latest,
@@ -22,7 +23,7 @@ from cdclens.sinks.outputs import (
 )
 
 __all__ = [
-    "CELL_KEY", "compact", "one_write_per_cell", "read_cells", "read_current", "read_day_text", "read_latest",
+    "CELL_KEY", "compact", "compact_rows", "one_write_per_cell", "read_cells", "read_current", "read_day_text", "read_latest",
     "to_cells", "to_console", "to_topic", "upsert_cells", "upsert_rows", "write_bulk",
     "write_current", "write_day_text", "write_ranges",
 ]

@@ -95,3 +95,9 @@ def read_latest(spark: SparkSession, store: str, key: list[str], schema: T.Struc
     others = [f.name for f in schema.fields if f.name not in key]
     latest = batches.groupBy(*key).agg(F.max_by(F.struct(*others), "batch_id").alias("r"))
     return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in others])
+
+
+def compact_rows(spark: SparkSession, store: str, target: str, key: list[str],
+                 schema: T.StructType) -> None:
+    """Write the latest row per key of ``store`` as batch 0 of a new store."""
+    upsert_rows(read_latest(spark, store, key, schema), target, 0)
