@@ -130,6 +130,7 @@ def keep_rows(df: DataFrame, flag: Column) -> DataFrame:
     rewritten in terms of their expressions, which parses each payload once
     per reference in the condition.  Exploding a zero- or one-element array
     keeps the selection where it is, so every payload is parsed once.
+    Every column of ``df`` is carried, so narrow ``df`` first.
     """
     row = F.struct(*[F.col(c) for c in df.columns])
     return df.select(F.explode(F.when(flag, F.array(row))).alias("_kept")).select("_kept.*")
