@@ -160,7 +160,7 @@ def with_prior_max(rows: DataFrame, block_offsets: int = PREFIX_BLOCK_OFFSETS) -
     maxima of earlier blocks come from a small per-block table.  A hot
     partition therefore spreads over many tasks.
     """
-    blk = F.expr(f"offset - pmod(offset, {block_offsets})")
+    blk = F.col("offset") - F.pmod(F.col("offset"), F.lit(block_offsets))
     keyed = (rows.select(*MESSAGE_ID, "timestamp", blk.alias("_blk"))
              .repartition("topic", "partition", "_blk")
              .dropDuplicates(["topic", "partition", "_blk", "offset"]))

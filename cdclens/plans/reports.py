@@ -80,7 +80,7 @@ def table_change_latency(spark: SparkSession, tables: str, zone: str = DEFAULT_Z
         *MESSAGE_ID, "timestamp", j["TABLE_NAME"].alias("table_name"), j["OP_TS"].alias("op_ts"),
         reject_reason(F.col("value"), utf8_text(F.col("value")), j).alias("reject_reason")))
     readable = keep_rows(rows, F.col("reject_reason").isNull())
-    wall = F.expr("try_cast(op_ts AS TIMESTAMP_NTZ)")
+    wall = F.col("op_ts").try_cast("timestamp_ntz")
     committed = F.convert_timezone(F.lit(zone), F.current_timezone(), wall).cast("timestamp")
     latency = (F.unix_micros("timestamp") - F.unix_micros(committed)) / 1000
     timed = readable.select(
