@@ -227,10 +227,13 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], message: str, source: str
     scalars = [(n, k) for n, k in wanted if k != "Column*"]
     lists = [n for n, k in wanted if k == "Column*"]
     names = keep + ["reject_reason"] + [n for n, _ in wanted]
+    # One getter call reads every wanted scalar of a record as a tuple.
+    read_scalars = operator.attrgetter(*[n for n, _ in scalars]) if scalars else None
+    single = len(scalars) == 1
     msg = _classes()[message]()
     for batch in batches:
         reasons = []
-        values = {n: [] for n, _ in scalars}
+        rows = []
         columns = {n: _Columns() for n in lists}
         for data in batch.column(source).to_pylist():
             if data is None:
@@ -243,21 +246,26 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], message: str, source: str
                     reason = MALFORMED
             reasons.append(reason)
             if reason is None:
-                for n, k in scalars:
-                    v = getattr(msg, n)
-                    values[n].append(v.decode("utf-8") if k == "string" else v)
+                if read_scalars is not None:
+                    got = read_scalars(msg)
+                    rows.append((got,) if single else got)
                 for n in lists:
                     columns[n].add(getattr(msg, n))
             else:
-                for n, _ in scalars:
-                    values[n].append(None)
+                rows.append(None)
                 for n in lists:
                     columns[n].add_null()
         arrays = [batch.column(k) for k in keep]
         arrays.append(pa.array(reasons, type=pa.string()))
+        by_name = {}
+        for i, (n, k) in enumerate(scalars):
+            if k == "string":
+                values = [None if r is None else r[i].decode("utf-8") for r in rows]
+            else:
+                values = [None if r is None else r[i] for r in rows]
+            by_name[n] = pa.array(values, type=_ARROW_TYPES[k])
         for n, k in wanted:
-            arrays.append(columns[n].array() if k == "Column*"
-                          else pa.array(values[n], type=_ARROW_TYPES[k]))
+            arrays.append(columns[n].array() if k == "Column*" else by_name[n])
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
