@@ -5,10 +5,12 @@ the same result with ``mapInArrow`` and the ``protobuf`` runtime, one Arrow
 batch at a time on each executor.  The descriptor is built here from the
 field table below, never from generated code.
 
-String fields are declared as bytes so that parsing only checks the wire
-format; UTF-8 is then checked separately, which tells a *malformed* payload
-(truncated, bad tag, bad length, bad wire type) from a well-formed one with
-*invalid UTF-8* in a string field.
+Each message is parsed with proto3 ``string`` fields, so the parser checks
+UTF-8 itself (every occurrence, nested column names included).  Only a
+payload that fails is parsed again with the string fields declared as
+bytes: if that succeeds the payload was well-formed with *invalid UTF-8*,
+otherwise it is *malformed* (truncated, bad tag, bad length, bad wire
+type).
 
 The module imports nothing from this package, so its functions ship to
 Python workers by value and workers need not have the package installed.
@@ -110,8 +112,9 @@ def _arrow_type(kind: str) -> pa.DataType:
     return pa.list_(_COLUMN_ARROW) if kind == "Column*" else _ARROW_TYPES[kind]
 
 
-def _classes() -> dict:
-    """Message classes built from the field tables.
+def _classes(strict: bool = True) -> dict:
+    """Message classes built from the field tables; with ``strict`` string
+    fields are proto3 strings (UTF-8 checked while parsing), else bytes.
 
     Built once per call (a decoding task builds them once per partition);
     nothing is cached at module level, because the module ships to workers
@@ -119,13 +122,15 @@ def _classes() -> dict:
     """
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
+    package = "cdclens.changes" if strict else "cdclens.changes_raw"
     fdp = descriptor_pb2.FileDescriptorProto(
-        name="cdclens_changes.proto", package="cdclens.changes", syntax="proto3")
+        name=f"{package.replace('.', '_')}.proto", package=package, syntax="proto3")
     scalar = {
         "int32": descriptor_pb2.FieldDescriptorProto.TYPE_INT32,
         "uint32": descriptor_pb2.FieldDescriptorProto.TYPE_UINT32,
         "bool": descriptor_pb2.FieldDescriptorProto.TYPE_BOOL,
-        "string": descriptor_pb2.FieldDescriptorProto.TYPE_BYTES,
+        "string": (descriptor_pb2.FieldDescriptorProto.TYPE_STRING if strict
+                   else descriptor_pb2.FieldDescriptorProto.TYPE_BYTES),
         "bytes": descriptor_pb2.FieldDescriptorProto.TYPE_BYTES,
     }
     for name, fields in MESSAGES.items():
@@ -134,37 +139,31 @@ def _classes() -> dict:
             f = msg.field.add(name=fname, number=number)
             if kind == "Column*":
                 f.type = descriptor_pb2.FieldDescriptorProto.TYPE_MESSAGE
-                f.type_name = ".cdclens.changes.Column"
+                f.type_name = f".{package}.Column"
                 f.label = descriptor_pb2.FieldDescriptorProto.LABEL_REPEATED
             else:
                 f.type = scalar[kind]
                 f.label = descriptor_pb2.FieldDescriptorProto.LABEL_OPTIONAL
     pool = descriptor_pool.DescriptorPool()
     pool.Add(fdp)
-    return {name: message_factory.GetMessageClass(pool.FindMessageTypeByName(f"cdclens.changes.{name}"))
+    return {name: message_factory.GetMessageClass(pool.FindMessageTypeByName(f"{package}.{name}"))
             for name in MESSAGES}
 
 
-def _utf8_ok(raw: bytes) -> bool:
-    if raw.isascii():
-        return True
+def _reject_reason(strict_msg, loose_msg, data: bytes | None) -> str | None:
+    """Parse ``data`` into ``strict_msg``; the reason it fails, if it does."""
+    if data is None:
+        return NULL_PAYLOAD
     try:
-        raw.decode("utf-8")
-        return True
-    except UnicodeDecodeError:
-        return False
-
-
-def _valid_strings(msg, strings: list[str], repeated: list[str]) -> bool:
-    """Whether every string field, and every column name, is valid UTF-8."""
-    for name in strings:
-        if not _utf8_ok(getattr(msg, name)):
-            return False
-    for name in repeated:
-        for col in getattr(msg, name):
-            if not _utf8_ok(col.name):
-                return False
-    return True
+        strict_msg.ParseFromString(data)
+        return None
+    except Exception:
+        pass
+    try:
+        loose_msg.ParseFromString(data)
+        return INVALID_UTF8
+    except Exception:
+        return MALFORMED
 
 
 class _Columns:
@@ -194,56 +193,37 @@ class _Columns:
         columns = list(zip(*self.rows)) if self.rows else [()] * len(COLUMN_FIELDS)
         children = []
         for (_, n, k), values in zip(COLUMN_FIELDS, columns):
-            if k == "string":
-                values = [v.decode("utf-8") for v in values]
             children.append(pa.array(values, type=_ARROW_TYPES[k]))
         values = pa.StructArray.from_arrays(children, fields=list(_COLUMN_ARROW))
         mask = pa.array([not v for v in self.valid], type=pa.bool_())
         return pa.ListArray.from_arrays(pa.array(self.offsets, type=pa.int32()), values, mask=mask)
 
 
-def decode_one(message: str, data: bytes | None, classes: dict | None = None):
-    """Decode one payload: (reject_reason or None, parsed message or None)."""
-    if data is None:
-        return NULL_PAYLOAD, None
-    spec = MESSAGES[message]
-    msg = (classes or _classes())[message]()
-    try:
-        msg.ParseFromString(data)
-    except Exception:
-        return MALFORMED, None
-    strings = [n for _, n, k in spec if k == "string"]
-    repeated = [n for _, n, k in spec if k == "Column*"]
-    if not _valid_strings(msg, strings, repeated):
-        return INVALID_UTF8, None
-    return None, msg
+def decode_one(message: str, data: bytes | None, classes: tuple[dict, dict] | None = None):
+    """Decode one payload: (reject_reason or None, parsed message or None).
+    ``classes`` is a (strict, loose) pair from ``_classes``, built if absent."""
+    strict, loose = classes or (_classes(True), _classes(False))
+    msg = strict[message]()
+    reason = _reject_reason(msg, loose[message](), data)
+    return reason, (msg if reason is None else None)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], message: str, source: str,
                     keep: list[str], wanted: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
-    spec = MESSAGES[message]
-    strings = [n for _, n, k in spec if k == "string"]
-    repeated = [n for _, n, k in spec if k == "Column*"]
     scalars = [(n, k) for n, k in wanted if k != "Column*"]
     lists = [n for n, k in wanted if k == "Column*"]
     names = keep + ["reject_reason"] + [n for n, _ in wanted]
     # One getter call reads every wanted scalar of a record as a tuple.
     read_scalars = operator.attrgetter(*[n for n, _ in scalars]) if scalars else None
     single = len(scalars) == 1
-    msg = _classes()[message]()
+    msg = _classes(True)[message]()
+    loose = _classes(False)[message]()
     for batch in batches:
         reasons = []
         rows = []
         columns = {n: _Columns() for n in lists}
         for data in batch.column(source).to_pylist():
-            if data is None:
-                reason = NULL_PAYLOAD
-            else:
-                try:
-                    msg.ParseFromString(data)
-                    reason = None if _valid_strings(msg, strings, repeated) else INVALID_UTF8
-                except Exception:
-                    reason = MALFORMED
+            reason = _reject_reason(msg, loose, data)
             reasons.append(reason)
             if reason is None:
                 if read_scalars is not None:
@@ -257,13 +237,8 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], message: str, source: str
                     columns[n].add_null()
         arrays = [batch.column(k) for k in keep]
         arrays.append(pa.array(reasons, type=pa.string()))
-        by_name = {}
-        for i, (n, k) in enumerate(scalars):
-            if k == "string":
-                values = [None if r is None else r[i].decode("utf-8") for r in rows]
-            else:
-                values = [None if r is None else r[i] for r in rows]
-            by_name[n] = pa.array(values, type=_ARROW_TYPES[k])
+        by_name = {n: pa.array([None if r is None else r[i] for r in rows], type=_ARROW_TYPES[k])
+                   for i, (n, k) in enumerate(scalars)}
         for n, k in wanted:
             arrays.append(columns[n].array() if k == "Column*" else by_name[n])
         yield pa.RecordBatch.from_arrays(arrays, names=names)

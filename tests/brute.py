@@ -351,34 +351,32 @@ def _int32(v: int) -> int:
 
 
 def decode_record(b: bytes | None) -> tuple[str | None, dict | None]:
-    """(reason, {operation_type, table_name, columns}) of a Record.  A string
-    field or column name is checked as its last occurrence, the value a
-    decoded record keeps."""
+    """(reason, {operation_type, table_name, columns}) of a Record.  Every
+    occurrence of a string field or column name must be valid UTF-8."""
     if b is None:
         return "null_payload", None
     try:
         fields = wire_fields(b)
         rec = {"operation_type": 0, "table_name": b"", "columns": 0}
-        strings = {}
+        strings = []
         names = []
         for num, wt, v in fields:
             if num == 13 and wt == 0:
                 rec["operation_type"] = _int32(v)
             elif num == 15 and wt == 2:
                 rec["table_name"] = v
+                strings.append(v)
             elif num in (3, 5, 6, 14) and wt == 2:
-                strings[num] = v
+                strings.append(v)
             elif num in (16, 17) and wt == 2:
                 rec["columns"] += 1
-                name = b""
                 for cn, cwt, cv in wire_fields(v):
                     if cn == 2 and cwt == 2:
-                        name = cv
-                names.append(name)
+                        names.append(cv)
     except Bad:
         return "malformed", None
     try:
-        for s in [*strings.values(), *names, rec["table_name"]]:
+        for s in [*strings, *names]:
             s.decode("utf-8")
     except UnicodeDecodeError:
         return "invalid_utf8", None
@@ -404,20 +402,24 @@ def decode_flat(b: bytes | None, spec: dict) -> tuple[str | None, dict | None]:
         fields = wire_fields(b)
     except Bad:
         return "malformed", None
+    seen = []
     for num, wt, v in fields:
         if num not in spec:
             continue
         name, kind = spec[num]
         if kind == "string" and wt == 2:
             out[name] = v
+            seen.append(v)
         elif kind in ("int32", "uint32") and wt == 0:
             out[name] = _int32(v) if kind == "int32" else v & 0xFFFFFFFF
+    try:
+        for v in seen:
+            v.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_utf8", None
     for name, kind in spec.values():
         if kind == "string":
-            try:
-                out[name] = out[name].decode("utf-8")
-            except UnicodeDecodeError:
-                return "invalid_utf8", None
+            out[name] = out[name].decode("utf-8")
     return None, out
 
 

@@ -12,7 +12,7 @@ import brute
 from cdclens.operators import protobuf
 from conftest import DATA
 
-CLASSES = protobuf._classes()
+CLASSES = (protobuf._classes(True), protobuf._classes(False))
 
 SAMPLES = [v for v in pq.read_table(f"{DATA}/sf0.001/change_log.parquet", columns=["value"])
            .column(0).to_pylist() if v]
@@ -26,7 +26,7 @@ def _same(data: bytes) -> None:
     assert reason == want_reason, data.hex()
     if reason is None:
         assert msg.operation_type == rec["operation_type"]
-        assert msg.table_name.decode("utf-8") == rec["table_name"]
+        assert msg.table_name == rec["table_name"]
         assert len(msg.key_column) + len(msg.column) == rec["columns"]
 
 
