@@ -108,10 +108,6 @@ def field_type(kind: str) -> T.DataType:
     return T.ArrayType(COLUMN_STRUCT) if kind == "Column*" else _SPARK_TYPES[kind]
 
 
-def _arrow_type(kind: str) -> pa.DataType:
-    return pa.list_(_COLUMN_ARROW) if kind == "Column*" else _ARROW_TYPES[kind]
-
-
 def _classes(strict: bool = True) -> dict:
     """Message classes built from the field tables; with ``strict`` string
     fields are proto3 strings (UTF-8 checked while parsing), else bytes.
