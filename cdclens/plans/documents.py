@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,10 +39,6 @@ def line_documents(spark: SparkSession, tables: str, clock_ms: int = DEFAULT_CLO
     return documents(read_lines(spark, tables), clock_ms)
 
 
-def current_clock_ms() -> int:
-    return int(time.time() * 1000)
-
-
 def bulk_documents(docs: DataFrame, index_name: str) -> DataFrame:
     """Bulk-indexing action and source JSON per document, with the line id as
     the stable document id."""
