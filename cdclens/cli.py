@@ -40,6 +40,7 @@ def _source(spark, args):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one streaming job until it stops."""
     p = argparse.ArgumentParser(prog="cdclens")
     p.add_argument("job", choices=["daily-count", "hourly-count", "window-totals", "intraday-curve",
                                    "inserted-orders", "table-changes", "relation-index",

@@ -35,6 +35,7 @@ def local_label(ts: Column, pattern: str, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def epoch_ms(ts: Column) -> Column:
+    """Milliseconds since the epoch of instant ``ts``."""
     return F.unix_millis(ts)
 
 

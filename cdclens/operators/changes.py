@@ -19,10 +19,12 @@ def decode_records(log: DataFrame, fields: list[str] | None = None,
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
+    """Decoded rows, without the reason column."""
     return decoded.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
+    """Rows that could not be decoded, with their reason."""
     return decoded.where(F.col("reject_reason").isNotNull())
 
 

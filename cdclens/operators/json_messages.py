@@ -70,6 +70,7 @@ def is_object(parsed: Column, text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
+    """True for empty or white-space-only text."""
     return text.rlike("^\\s*$")
 
 

@@ -105,6 +105,7 @@ _COLUMN_ARROW = pa.struct([(n, _ARROW_TYPES[t]) for _, n, t in COLUMN_FIELDS])
 
 
 def field_type(kind: str) -> T.DataType:
+    """Spark type of a field kind of the field tables."""
     return T.ArrayType(COLUMN_STRUCT) if kind == "Column*" else _SPARK_TYPES[kind]
 
 

@@ -23,6 +23,7 @@ DEFAULT_INDEX = "order_lines"
 
 
 def read_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The comma-separated lines table, with a fixed schema."""
     return spark.read.schema(LINES_SCHEMA).parquet(table_path(tables, DOC_LINES))
 
 
@@ -36,6 +37,7 @@ def documents(lines: DataFrame, clock_ms: int) -> DataFrame:
 
 
 def line_documents(spark: SparkSession, tables: str, clock_ms: int = DEFAULT_CLOCK_MS) -> DataFrame:
+    """One search document per non-null line, with a fixed load clock."""
     return documents(read_lines(spark, tables), clock_ms)
 
 

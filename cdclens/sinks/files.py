@@ -14,6 +14,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 

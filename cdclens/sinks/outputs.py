@@ -49,6 +49,7 @@ def write_day_text(df: DataFrame, root: str, day: str, column: str = "doc") -> s
 
 
 def read_day_text(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """The latest committed text lines written for ``day``."""
     return read_current(spark, f"{root.rstrip('/')}/{day}", fmt="text")
 
 
