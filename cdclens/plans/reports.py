@@ -93,3 +93,45 @@ def table_change_latency(spark: SparkSession, tables: str, zone: str = DEFAULT_Z
                  F.percentile_approx("latency_ms", 0.5, PERCENTILE_ACCURACY).alias("p50_ms"),
                  F.percentile_approx("latency_ms", 0.95, PERCENTILE_ACCURACY).alias("p95_ms"),
                  F.max("latency_ms").alias("max_ms")))
+
+
+def extractor_lag_by_day(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Per extractor source and local day of append: decoded progress
+    markers, how many carry a parseable marker time, and the approximate
+    median, 95th percentile and maximum of append time minus marker time in
+    milliseconds: how far each extractor trails, day by day."""
+    from cdclens.plans.decoding import extractor_checkpoint_decode
+
+    marks = extractor_checkpoint_decode(spark, tables)
+    wall = F.col("checkpoint_time").try_cast("timestamp_ntz")
+    marked = F.convert_timezone(F.lit(zone), F.current_timezone(), wall).cast("timestamp")
+    lag = F.when(wall.isNotNull(), (F.unix_micros("timestamp") - F.unix_micros(marked)) / 1000)
+    rows = marks.select("extract", "source",
+                        local_label(F.col("timestamp"), DASHED_DAY, zone).alias("day"),
+                        lag.alias("lag_ms"))
+    return (rows.groupBy("extract", "source", "day")
+            .agg(F.count(F.lit(1)).alias("marker_cnt"),
+                 F.count("lag_ms").alias("timed_cnt"),
+                 F.percentile_approx("lag_ms", 0.5, PERCENTILE_ACCURACY).alias("p50_ms"),
+                 F.percentile_approx("lag_ms", 0.95, PERCENTILE_ACCURACY).alias("p95_ms"),
+                 F.max("lag_ms").alias("max_ms")))
+
+
+def column_change_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source table and column (by index, with its greatest name): how
+    often the column appears in decoded changes, is set from absent or null
+    to a value, is updated to a different value, keeps its value, or is
+    cleared to null.  Shows which columns actually churn."""
+    from cdclens.plans.decoding import column_image_rows
+
+    images = column_image_rows(spark, tables)
+    old, new = F.col("old_state"), F.col("new_state")
+    both = (old == "value") & (new == "value")
+    return (images.groupBy("table_name", "col_index")
+            .agg(F.max("col_name").alias("col_name"),
+                 F.count(F.lit(1)).alias("image_cnt"),
+                 F.count(F.when(F.col("is_key"), 1)).alias("key_cnt"),
+                 F.count(F.when((old != "value") & (new == "value"), 1)).alias("set_cnt"),
+                 F.count(F.when(both & (F.col("old_value") != F.col("new_value")), 1)).alias("changed_cnt"),
+                 F.count(F.when(both & (F.col("old_value") == F.col("new_value")), 1)).alias("unchanged_cnt"),
+                 F.count(F.when(new == "null", 1)).alias("cleared_cnt")))

@@ -143,3 +143,47 @@ def test_relation_index_history(spark, tables):
             if blocks:
                 rel_ops.HISTORY_BLOCK_OFFSETS, rel_ops.HISTORY_BLOCK_MICROS = old
         assert got == want
+
+
+def test_column_change_summary(spark, tables):
+    want = defaultdict(lambda: [0, 0, 0, 0, 0, 0, ""])
+    for r in brute.distinct(brute.load(tables, "change_log")):
+        reason, rec = brute.decode_record(r["value"])
+        if reason is not None:
+            continue
+        for is_key, _, c in brute.column_entries(r["value"]):
+            w = want[(rec["table_name"], c["index"])]
+            old = "absent" if not c["old_have"] else "null" if c["old_null"] else "value"
+            new = "absent" if not c["new_have"] else "null" if c["new_null"] else "value"
+            w[0] += 1
+            w[1] += is_key
+            w[2] += old != "value" and new == "value"
+            w[3] += old == "value" and new == "value" and c["old_value"] != c["new_value"]
+            w[4] += old == "value" and new == "value" and c["old_value"] == c["new_value"]
+            w[5] += new == "null"
+            w[6] = max(w[6], c["name"])
+    got = {(r.table_name, r.col_index): [r.image_cnt, r.key_cnt, r.set_cnt, r.changed_cnt,
+                                         r.unchanged_cnt, r.cleared_cnt, r.col_name]
+           for r in reports.column_change_summary(spark, tables).collect()}
+    assert got == {k: v for k, v in want.items()}
+
+
+def test_extractor_lag_by_day(spark, tables):
+    want = defaultdict(list)
+    for r in brute.distinct(brute.load(tables, "checkpoint_log")):
+        reason, c = brute.decode_flat(r["value"], brute.CHECKPOINT_SPEC)
+        if reason is not None:
+            continue
+        try:
+            wall = dt.datetime.fromisoformat(c["checkpoint_time"]).replace(tzinfo=brute.LOCAL)
+            lag = (r["timestamp"] - wall) / dt.timedelta(milliseconds=1)
+        except ValueError:
+            lag = None
+        want[(c["extract"], c["source"], brute.local(r["timestamp"], "%Y-%m-%d"))].append(lag)
+    got = {(r.extract, r.source, r.day): r for r in reports.extractor_lag_by_day(spark, tables).collect()}
+    assert got.keys() == want.keys()
+    for k, lags in want.items():
+        timed = [x for x in lags if x is not None]
+        assert (got[k].marker_cnt, got[k].timed_cnt) == (len(lags), len(timed))
+        if timed:
+            assert abs(got[k].max_ms - max(timed)) < 1e-6
