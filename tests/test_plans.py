@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from cdclens.plans import counters, decoding, documents, extracts, relations, scans, texts
+from cdclens.plans import counters, decoding, documents, extracts, relations, reports, scans, texts
 from helpers import rows_of
 
 JVM_ONLY = [
@@ -17,9 +17,12 @@ JVM_ONLY = [
     texts.json_reject_summary, relations.order_relation_index, relations.order_relation_merge,
     relations.relation_lookup, relations.relation_range_write, extracts.action_day_extract,
     extracts.order_attribute_extract, documents.line_documents, scans.timestamp_seek_scan,
+    relations.relation_index_history, relations.relation_conflicts, reports.partition_skew_report,
+    reports.table_change_latency,
 ]
 PYTHON_DECODING = [decoding.change_record_decode, decoding.decode_health_report,
-                   decoding.daily_inserted_orders, decoding.message_key_decode]
+                   decoding.daily_inserted_orders, decoding.message_key_decode,
+                   reports.extractor_lag_by_day, reports.column_change_summary]
 
 
 def plan_of(df) -> str:
@@ -60,3 +63,12 @@ def test_layout_changes_nothing(spark, tables, scratch):
     for job in (counters.daily_message_count, counters.window_cumulative_count,
                 counters.late_row_flags, decoding.decode_health_report):
         assert rows_of(job(spark, scratch)) == rows_of(job(spark, tables)), job.__name__
+
+
+def test_delay_sweep_gathers_only_partial_counts(spark):
+    """The sweep's one global aggregate brings a row of partial counts per
+    task to one place, never raw rows."""
+    plan = plan_of(reports.watermark_delay_sweep(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001"))
+    single = [line for line in plan.splitlines() if "SinglePartition" in line]
+    assert len(single) == 1
+    assert "Python" not in plan and "MapInArrow" not in plan
