@@ -226,3 +226,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, size: int = S
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
     return pack_documents(read_documents(spark, tables))
+
+
+def packed_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """The documents that are left, packed into training sequences."""
+    return pack_documents(docs)
