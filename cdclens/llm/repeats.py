@@ -22,12 +22,14 @@ from cdclens.llm.texts import read_documents, saved
 
 LINE_START = r"(?<=[.,;:!?] )|(?<=\n)"
 RUN = 2
-"""Lines that a fingerprint covers, and runs of which one becomes a fingerprint."""
+"""Lines that a fingerprint covers."""
+WINDOW = 4
+"""Neighbouring runs of which one becomes a fingerprint: five equal lines always have one in common."""
 LEAST_WORDS = 30
 """Words in the whole lines of a repeated passage that is deleted: a passage of 50 words may begin and end within lines."""
 
-_SIDE = RUN - 1
-_SIDE_BITS = min(63 // _SIDE, 48)
+_SIDE = WINDOW - 1
+_SIDE_BITS = 63 // _SIDE
 
 
 def _lines(text: Column) -> Column:
@@ -55,7 +57,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     rows = _with(docs, "lines", lines).select("doc_id", "row", "lines").where(F.size("lines") >= RUN)
     runs = F.transform(F.sequence(F.lit(0), F.size("lines") - RUN), lambda i: F.struct(F.xxhash64(F.slice("lines", i + 1, RUN)).alias("print"), i.cast("int").alias("line")))
     rows = _with(rows, "runs", runs)
-    least = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("runs") - RUN + 1)), lambda i: F.array_min(F.slice("runs", i, RUN)))
+    least = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("runs") - WINDOW + 1)), lambda i: F.array_min(F.slice("runs", i, WINDOW)))
     changes = F.filter("least", lambda x, i: (i == 0) | (x["line"] != F.get("least", i - 1)["line"]))
     found = _with(rows, "least", least).select("doc_id", "row", "lines", F.explode(changes).alias("at"))
     return found.select("at.print", "doc_id", "row", "at.line", _packed(F.col("lines"), F.col("at.line") - 1, -1).alias("before"), _packed(F.col("lines"), F.col("at.line") + RUN, 1).alias("after"))
@@ -73,9 +75,9 @@ def _shared(own: str, other: str) -> Column:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Stretches of lines that occur earlier, by row: in a document with a smaller doc_id, or before in the same one."""
     prints = saved(fingerprints(docs), "fingerprints")
-    place = F.struct("doc_id", "row", "line", "before", "after")
-    firsts = prints.groupBy("print").agg(F.min(place).alias("first"), F.max(F.struct("doc_id", "row", "line")).alias("last"))
-    firsts = firsts.where(~F.struct("first.doc_id", "first.row", "first.line").eqNullSafe(F.col("last"))).select("print", "first")
+    repeated = prints.groupBy("print").agg(F.count("*").alias("places")).where("places > 1").select("print")
+    prints = saved(prints.join(repeated, "print"), "repeated_fingerprints")
+    firsts = prints.groupBy("print").agg(F.min(F.struct("doc_id", "row", "line", "before", "after")).alias("first"))
     later = prints.join(firsts, "print").where(~(F.col("row").eqNullSafe(F.col("first.row")) & (F.col("line") == F.col("first.line"))))
     stretches = later.select("row", (F.col("line") - _shared("before", "first.before")).alias("start"), (F.col("line") + RUN + _shared("after", "first.after")).alias("end"))
     in_order = Window.partitionBy("row").orderBy("start", "end")
