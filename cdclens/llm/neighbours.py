@@ -29,7 +29,8 @@ LONGEST_MATCH = 4
 """Most shared shingles that are asked for before two documents are compared."""
 COMPARISON = 8
 """Cost of comparing two documents, in prefix entries read."""
-HUB_TURNS = 3
+FILTER_BITS = 26
+HUB_TURNS = 2
 """Turns in which each document is compared with a single other one, before all that are left are."""
 CELL_BITS = 18
 """Shingle frequencies are estimated from counts by hash in a table of this fixed size."""
@@ -64,13 +65,9 @@ def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cells, names = np.zeros(1 << CELL_BITS, np.int64), ["doc_id", "n_shingles", "node", "cell", "documents"]
     kind = pa.int64()
     for part in slices(batches):
-        kind, sizes, nodes = part.ids.type, [], []
-        for shingles in _sets(part):
-            sizes.append(len(shingles))
-            nodes.append(_node(shingles))
-            cells += np.bincount((shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells)) if len(shingles) > len(cells) else 0
-            if len(shingles) <= len(cells):
-                np.add.at(cells, (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64), 1)
+        kind, sets = part.ids.type, [*_sets(part)]
+        sizes, nodes = [*map(len, sets)], [*map(_node, sets)]
+        cells += np.bincount((np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells))
         none = pa.nulls(len(sizes), pa.int64())
         yield pa.RecordBatch.from_arrays([part.ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), none, none], names=names)
     used = np.flatnonzero(cells)
@@ -91,7 +88,7 @@ def prefix(shingles: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.
     are a k-th of the entries at most.
     """
     others = documents[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
-    order = np.lexsort((shingles, others))
+    order = np.argsort(others, kind="stable")  # shingles come sorted
     least = least_overlap(len(shingles))
     lengths = len(shingles) - least + np.arange(1, min(LONGEST_MATCH, least) + 1)
     entries = np.cumsum(others[order] - 1)[lengths - 1]
@@ -114,6 +111,27 @@ def _prefixes(documents: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return prefixes
 
 
+def _shared_only(entries: DataFrame) -> DataFrame:
+    """The entries whose shingle occurs in several, and some others.
+
+    Most shingles occur once.  Those that don't are marked by hash in a bitmap of
+    a fixed size, which spares most of the rest the way through a shuffle.
+    """
+    bit = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("entries")).where("entries > 1")
+    marked = shared.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for row in marked:
+        bitmap[(row.part - 1) * 4096 : row.part * 4096] = np.frombuffer(row.bits, np.uint8)
+
+    def marked_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = (batch.column("shingle").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            yield batch.filter(pa.array(((bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1).astype(bool)))
+
+    return entries.mapInArrow(marked_ones, entries.schema)
+
+
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         sets = [s.view(np.int64) for s in _sets(part)]
@@ -210,9 +228,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     documents = np.zeros(1 << CELL_BITS, np.int64)
     documents[cells["cell"].to_numpy(np.int64)] = cells["documents"]
 
-    entries = texts.mapInArrow(_prefixes(documents), "shingle long, node long, size int, asked int, place int")
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("entries")).where("entries > 1").select("shingle")
-    entries = saved(entries.join(shared, "shingle").distinct(), "prefix_entries")
+    entries = saved(texts.mapInArrow(_prefixes(documents), "shingle long, node long, size int, asked int, place int"), "prefixes")
+    entries = saved(_shared_only(entries).distinct(), "prefix_entries")
     several = entries.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1").select("shingle")
     entries = entries.join(several, "shingle")
     alone = F.col("place") - F.row_number().over(Window.partitionBy("node").orderBy("place")) + 1
