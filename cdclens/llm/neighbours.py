@@ -117,7 +117,7 @@ def _shared_only(entries: DataFrame) -> DataFrame:
     Most shingles occur once.  Those that don't are marked by hash in a bitmap of
     a fixed size, which spares most of the rest the way through a shuffle.
     """
-    bit = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
+    bit = F.shiftrightunsigned("shingle", 64 - FILTER_BITS) + 1  # bitmaps count from 1
     shared = entries.groupBy("shingle").agg(F.count("*").alias("entries")).where("entries > 1")
     marked = shared.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
