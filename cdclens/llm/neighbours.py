@@ -224,9 +224,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id = dict(docs.dtypes)["doc_id"]
     summary = saved(texts.mapInArrow(_summary, f"doc_id {doc_id}, n_shingles long, node long, cell long, documents long"), "shingle_counts")
     rows = summary.where("cell is null").select("doc_id", "n_shingles", "node")
-    cells = summary.where("cell is not null").groupBy("cell").agg(F.sum("documents").alias("documents")).toPandas()
+    cells = summary.where("cell is not null").groupBy("cell").agg(F.sum("documents").alias("documents")).toArrow()
     documents = np.zeros(1 << CELL_BITS, np.int64)
-    documents[cells["cell"].to_numpy(np.int64)] = cells["documents"]
+    documents[cells["cell"].to_numpy()] = cells["documents"].to_numpy()
 
     entries = saved(texts.mapInArrow(_prefixes(documents), "shingle long, node long, size int, asked int, place int"), "prefixes")
     entries = saved(_shared_only(entries).distinct(), "prefix_entries")
