@@ -12,7 +12,7 @@ def split_line(line: Column) -> Column:
     An empty line gives one empty token; a line of only commas gives none;
     inner empty tokens stay.
     """
-    trimmed = F.regexp_replace(line, ",+$", "")
+    trimmed = F.regexp_replace(line, r",+\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, ",", -1)))

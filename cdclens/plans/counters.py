@@ -36,9 +36,9 @@ _LOCAL = "make_timestamp(epoch_us(\"timestamp\") + 28800000000)"
 _WEND = "(epoch_us(\"timestamp\") // {size} + 1) * {size}"
 
 
-def _write(cells: DataFrame, store: str | None, batch_id: int) -> None:
+def _write(cells: DataFrame, store: str | None) -> None:
     if store:
-        upsert_cells(cells.select("row_key", "family", "qualifier", "value"), store, batch_id)
+        upsert_cells(cells.select("row_key", "family", "qualifier", "value"), store)
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,14 +46,14 @@ def _log(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_message_count(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE,
-                        cell_store: str | None = None, batch_id: int = 0) -> DataFrame:
+                        cell_store: str | None = None) -> DataFrame:
     """Messages per topic, partition and local day, as DAY_CNT cells under
     ``topic-partition-yyyyMMdd``.  The payload is never read, so broken
     payloads count; every message counts however late."""
     counts = bucket_counts(message_rows(_log(spark, tables)), DAY, "day", zone)
     out = with_counter_cell(counts, "day", "DAY_CNT").select(
         "row_key", "topic", "partition", "day", "family", "qualifier", "msg_cnt", "value")
-    _write(out, cell_store, batch_id)
+    _write(out, cell_store)
     return out
 
 
@@ -68,12 +68,12 @@ FROM m GROUP BY topic, "partition", day
 
 
 def hourly_message_count(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE,
-                         cell_store: str | None = None, batch_id: int = 0) -> DataFrame:
+                         cell_store: str | None = None) -> DataFrame:
     """Messages per topic, partition and local hour, as HOUR_CNT cells."""
     counts = bucket_counts(message_rows(_log(spark, tables)), HOUR, "hour", zone)
     out = with_counter_cell(counts, "hour", "HOUR_CNT").select(
         "row_key", "topic", "partition", "hour", "family", "qualifier", "msg_cnt", "value")
-    _write(out, cell_store, batch_id)
+    _write(out, cell_store)
     return out
 
 
@@ -88,15 +88,14 @@ FROM m GROUP BY topic, "partition", hour
 
 
 def window_cumulative_count(spark: SparkSession, tables: str, window_minutes: int = 2,
-                            zone: str = DEFAULT_ZONE, cell_store: str | None = None,
-                            batch_id: int = 0) -> DataFrame:
+                            zone: str = DEFAULT_ZONE, cell_store: str | None = None) -> DataFrame:
     """Per topic and partition, the never-reset running message total at the
     end of each non-empty window, as MINUTE_CNT cells."""
     cum = cumulative_window_counts(message_rows(_log(spark, tables)), window_minutes, zone)
     out = with_counter_cell(cum, "window_end_label", "MINUTE_CNT", "cum_cnt").select(
         "row_key", "topic", "partition", "window_end_label", "window_cnt", "cum_cnt",
         "family", "qualifier", "value")
-    _write(out, cell_store, batch_id)
+    _write(out, cell_store)
     return out
 
 
@@ -117,7 +116,7 @@ FROM c
 
 def intraday_count_curve(spark: SparkSession, tables: str, start_ms: int = CURVE_START_MS,
                          window_minutes: int = 2, zone: str = DEFAULT_ZONE,
-                         cell_store: str | None = None, batch_id: int = 0) -> DataFrame:
+                         cell_store: str | None = None) -> DataFrame:
     """Replay from ``start_ms`` (a per-partition seek) and give each
     topic-partition-day one point per window end with the day's count so far.
 
@@ -127,7 +126,7 @@ def intraday_count_curve(spark: SparkSession, tables: str, start_ms: int = CURVE
         "row_key", "topic", "partition", "day", "point", "day_cnt")
     if cell_store:
         _write(out.select("row_key", F.lit("F1").alias("family"), F.col("point").alias("qualifier"),
-                          F.col("day_cnt").cast("string").alias("value")), cell_store, batch_id)
+                          F.col("day_cnt").cast("string").alias("value")), cell_store)
     return out
 
 
@@ -320,7 +319,7 @@ def count_reconciliation(spark: SparkSession, tables: str, zone: str = DEFAULT_Z
 
 
 def counter_cell_store(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE,
-                       cell_store: str | None = None, batch_id: int = 0) -> DataFrame:
+                       cell_store: str | None = None) -> DataFrame:
     """The daily, hourly, window and intraday counters as one cell table.
 
     Daily and intraday cells share row keys with different qualifiers, so
@@ -336,7 +335,7 @@ def counter_cell_store(spark: SparkSession, tables: str, zone: str = DEFAULT_ZON
         F.col("day_cnt").cast("string").alias("value"))
     cells = daily.unionByName(hourly).unionByName(minute).unionByName(curve)
     if cell_store:
-        upsert_cells(cells, cell_store, batch_id)
+        upsert_cells(cells, cell_store)
         return read_cells(spark, cell_store)
     return cells
 

@@ -225,7 +225,8 @@ def extractor_latest_checkpoint(spark: SparkSession, tables: str,
                           "timestamp"),
                  F.struct("timestamp", "partition", "offset")).alias("m"),
         F.count(F.lit(1)).alias("marker_cnt"))
-    wall = F.col("m.checkpoint_time").try_cast("timestamp_ntz")
+    whole = F.col("m.checkpoint_time").rlike(r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
+    wall = F.when(whole, F.col("m.checkpoint_time")).try_cast("timestamp_ntz")
     instant = F.convert_timezone(F.lit(zone), F.current_timezone(), wall).cast("timestamp")
     lag = (F.unix_micros(F.col("m.timestamp")) - F.unix_micros(instant)) / 1000
     return latest.select(

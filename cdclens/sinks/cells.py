@@ -2,11 +2,11 @@
 
 A cell is (row_key, family, qualifier) -> value, last write wins, and an
 upsert leaves the other qualifiers of a row key alone.  On plain files this is
-a log of batches: each batch writes its own ``batch_id=N`` folder and readers
-take, per cell, the value of the greatest batch id.  A batch id names one
-immutable batch: a replay finds the folder committed and writes nothing, and
-an attempt that failed before its commit left no visible files.  Nothing is
-ever deleted.  ``compact`` folds the batches into one new store.
+a log of batches: each write adds the next ``batch_id=N`` folder, and readers
+take, per cell, the value of the greatest batch id.  A write is never skipped: a
+repeated one stores the same values once more, which changes nothing for
+readers.  Nothing is ever deleted.  ``compact`` folds the batches into one new
+store.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cdclens.sinks.files import committed
+from cdclens.sinks.files import subfolders
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_SCHEMA = T.StructType([
@@ -35,34 +35,36 @@ def one_write_per_cell(cells: DataFrame, order: str | None = None) -> DataFrame:
             .agg(F.max_by("value", order).alias("value")))
 
 
-def write_batch(rows: DataFrame, store: str, batch_id: int) -> bool:
-    """Write ``rows`` as batch ``batch_id`` of ``store`` unless that batch is
-    already committed; returns whether it wrote."""
-    folder = f"{store.rstrip('/')}/batch_id={int(batch_id)}"
-    if committed(rows.sparkSession, folder):
-        return False
-    rows.write.mode("append").parquet(folder)
-    return True
+def write_batch(rows: DataFrame, store: str) -> int:
+    """Write ``rows`` as the next batch of ``store`` and return its number.
+
+    Numbers of failed attempts are not used again, so nothing they left can mix
+    with a later batch.
+    """
+    taken = [int(name.partition("=")[2]) for name in subfolders(rows.sparkSession, store, "batch_id=")]
+    number = max(taken, default=-1) + 1
+    rows.write.parquet(f"{store.rstrip('/')}/batch_id={number}")
+    return number
 
 
-def upsert_cells(cells: DataFrame, store: str, batch_id: int,
-                 order: str | None = None) -> None:
-    """Write one batch of cell upserts, one write per cell; replaying a
-    committed batch id changes nothing."""
-    write_batch(one_write_per_cell(cells, order).repartition(*CELL_KEY[:1]), store, batch_id)
+def upsert_cells(cells: DataFrame, store: str, order: str | None = None) -> None:
+    """Write one batch of cell upserts, one write per cell.  A null value
+    clears its cell."""
+    write_batch(one_write_per_cell(cells, order).repartition(*CELL_KEY[:1]), store)
 
 
 def read_cells(spark: SparkSession, store: str) -> DataFrame:
-    """The current value of every cell: the write with the greatest batch."""
+    """The current value of every cell that has one: the write with the greatest batch."""
     schema = T.StructType(CELL_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
     batches = spark.read.schema(schema).parquet(store)
     return (batches.groupBy(*CELL_KEY)
-            .agg(F.max_by("value", "batch_id").alias("value")))
+            .agg(F.max_by("value", "batch_id").alias("value"))
+            .where(F.col("value").isNotNull()))
 
 
 def compact(spark: SparkSession, store: str, target: str) -> None:
-    """Write the current cells of ``store`` as batch 0 of a new store."""
-    upsert_cells(read_cells(spark, store), target, 0)
+    """Write the current cells of ``store`` as the first batch of a new store."""
+    upsert_cells(read_cells(spark, store), target)
 
 
 def to_cells(df: DataFrame, row_key: str, fields: dict[str, str],
@@ -82,10 +84,9 @@ def to_cells(df: DataFrame, row_key: str, fields: dict[str, str],
     return cells if keep_nulls else cells.where(F.col("value").isNotNull())
 
 
-def upsert_rows(rows: DataFrame, store: str, batch_id: int) -> None:
-    """Write one batch of keyed rows (one row per key); replaying a
-    committed batch id changes nothing."""
-    write_batch(rows, store, batch_id)
+def upsert_rows(rows: DataFrame, store: str) -> None:
+    """Write one batch of keyed rows (one row per key)."""
+    write_batch(rows, store)
 
 
 def read_latest(spark: SparkSession, store: str, key: list[str], schema: T.StructType) -> DataFrame:
@@ -99,5 +100,5 @@ def read_latest(spark: SparkSession, store: str, key: list[str], schema: T.Struc
 
 def compact_rows(spark: SparkSession, store: str, target: str, key: list[str],
                  schema: T.StructType) -> None:
-    """Write the latest row per key of ``store`` as batch 0 of a new store."""
-    upsert_rows(read_latest(spark, store, key, schema), target, 0)
+    """Write the latest row per key of ``store`` as the first batch of a new store."""
+    upsert_rows(read_latest(spark, store, key, schema), target)
