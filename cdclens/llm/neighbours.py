@@ -238,7 +238,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     firsts = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
     known = firsts.join(entries.select("node").distinct(), "node").select(F.col("first").alias("doc_id"))
-    sets = saved(texts.join(known, "doc_id", "left_semi").mapInArrow(_whole_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "shingle_sets")
+    sets = saved(texts.join(known, "doc_id", "left_semi").mapInArrow(_whole_sets, "node long, shingles array<long>"), "shingle_sets")
     links, groups = None, entries.select("node", F.col("node").alias("component")).distinct()
     for turn in range(HUB_TURNS):
         found = saved(_similar(_hubs(_open(entries, groups), turn), sets), "links")
