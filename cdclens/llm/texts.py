@@ -20,6 +20,9 @@ from cdclens.session import job_dir
 SLICE_BYTES = 1 << 20
 """Texts are worked on in slices of about this many bytes; a longer text is a slice of its own."""
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+"""Spark's setting to remove a job's shuffle files as soon as it ends."""
+
 _PRIME = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 
@@ -114,8 +117,15 @@ def saved(frame: DataFrame, job: str) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back.
 
     What follows is computed from these files, so a lost executor costs only
-    its own tasks, and a frame that is used twice is computed once.
+    its own tasks, and a frame that is used twice is computed once.  Its shuffle
+    files are of no more use then and go at once, or those of all steps would
+    pile up on the executors' disks.
     """
-    path = job_dir(frame.sparkSession, job)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark, path = frame.sparkSession, job_dir(frame.sparkSession, job)
+    before = spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before) if before else spark.conf.unset(CLEAN_UP)
+    return spark.read.schema(frame.schema).parquet(path)
