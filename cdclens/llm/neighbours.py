@@ -62,17 +62,20 @@ def _node(shingles: np.ndarray) -> int:
 
 def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and at the end the shingles counted by cell."""
-    cells, names = np.zeros(1 << CELL_BITS, np.int64), ["doc_id", "n_shingles", "node", "cell", "documents"]
+    cells, names = np.zeros(1 << CELL_BITS, np.int64), ["doc_id", "row", "n_shingles", "node", "cell", "documents"]
     kind = pa.int64()
-    for part in slices(batches):
-        kind, sets = part.ids.type, [*_sets(part)]
-        sizes, nodes = [*map(len, sets)], [*map(_node, sets)]
-        cells += np.bincount((np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells))
-        none = pa.nulls(len(sizes), pa.int64())
-        yield pa.RecordBatch.from_arrays([part.ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), none, none], names=names)
+    for batch in batches:
+        at = 0
+        for part in slices(iter([batch])):
+            kind, sets = part.ids.type, [*_sets(part)]
+            sizes, nodes = [*map(len, sets)], [*map(_node, sets)]
+            cells += np.bincount((np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells))
+            none = pa.nulls(len(sizes), pa.int64())
+            yield pa.RecordBatch.from_arrays([part.ids, batch.column(2).slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), none, none], names=names)
+            at += len(sizes)
     used = np.flatnonzero(cells)
     none = pa.nulls(len(used), pa.int64())
-    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), kind), none, none, pa.array(used), pa.array(cells[used])], names=names)
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(used), kind), none, none, none, pa.array(used), pa.array(cells[used])], names=names)
 
 
 def least_overlap(size: int) -> int:
@@ -132,19 +135,27 @@ def _shared_only(entries: DataFrame) -> DataFrame:
     return entries.mapInArrow(marked_ones, entries.schema)
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        sets = [s.view(np.int64) for s in _sets(part)]
-        yield pa.RecordBatch.from_arrays([pa.array([_node(s.view(np.uint64)) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose texts have similar sets."""
+    for batch in batches:
+        at = 0
+        for part in slices(iter([batch.select(["a", "a_text"])])):
+            pairs = batch.slice(at, len(part.ids))
+            at += len(part.ids)
+            theirs = (s for other in slices(iter([pairs.select(["b", "b_text"])])) for s in _sets(other))
+            similar = []
+            for a, b in zip(_sets(part), theirs, strict=True):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                similar.append(100 * common >= LEAST_PERCENT * (len(a) + len(b) - common))
+            yield pairs.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar; texts take less room on their way there than sets would."""
     both = pairs.select("a", "b")
     for side in ("a", "b"):
-        both = both.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return both.where(100 * common >= LEAST_PERCENT * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
+        both = both.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text")), side)
+    return both.mapInArrow(_compare, "a long, b long")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -220,10 +231,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     with nothing, like a null text.  Rows that repeat a doc_id are linked as one
     document is with itself.  A document without links is its own component.
     """
-    texts = id_and_text(docs)
+    texts = id_and_text(docs).withColumn("row", F.xxhash64("doc_id", "text"))
     doc_id = dict(docs.dtypes)["doc_id"]
-    summary = saved(texts.mapInArrow(_summary, f"doc_id {doc_id}, n_shingles long, node long, cell long, documents long"), "shingle_counts")
-    rows = summary.where("cell is null").select("doc_id", "n_shingles", "node")
+    summary = saved(texts.mapInArrow(_summary, f"doc_id {doc_id}, row long, n_shingles long, node long, cell long, documents long"), "shingle_counts")
+    rows = summary.where("cell is null").select("doc_id", "row", "n_shingles", "node")
     cells = summary.where("cell is not null").groupBy("cell").agg(F.sum("documents").alias("documents")).toArrow()
     documents = np.zeros(1 << CELL_BITS, np.int64)
     documents[cells["cell"].to_numpy()] = cells["documents"].to_numpy()
@@ -236,16 +247,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     entries = entries.select("shingle", "node", "size", "asked", (F.col("size") - alone).cast("int").alias("most"))
     entries = saved(entries.where(f"100 * most >= {LEAST_PERCENT} * size"), "shared_entries")
 
-    firsts = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"))
-    known = firsts.join(entries.select("node").distinct(), "node").select(F.col("first").alias("doc_id"))
-    sets = saved(texts.join(known, "doc_id", "left_semi").mapInArrow(_whole_sets, "node long, shingles array<long>"), "shingle_sets")
+    firsts = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.min("row").alias("row"))
+    known = firsts.join(entries.select("node").distinct(), "node").select("row", "node")
+    known = saved(texts.select("row", "text").join(known, "row").dropDuplicates(["row"]).select("node", "text"), "node_texts")
     links, groups = None, entries.select("node", F.col("node").alias("component")).distinct()
     for turn in range(HUB_TURNS):
-        found = saved(_similar(_hubs(_open(entries, groups), turn), sets), "links")
+        found = saved(_similar(_hubs(_open(entries, groups), turn), known), "links")
         links = links.union(found) if links else found
         groups = components(links)
-    groups = components(links.union(_similar(_between(_open(entries, groups)), sets)))
-    lowest = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = components(links.union(_similar(_between(_open(entries, groups)), known)))
+    lowest = firsts.drop("row").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = lowest.join(lowest.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("node", "component_id")
     found = rows.join(lowest, "node", "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
