@@ -1,9 +1,10 @@
 """Batch jobs decoding protobuf payloads: change records, keys, checkpoints.
 
-Decoding runs in Python workers over Arrow batches.  Jobs that need the
+Decoding runs in Python workers over Arrow batches.  Jobs that need all
 decoded rows remove copies *before* decoding (the shuffle carries raw
-bytes, once); jobs that only count decode *first* into a few narrow columns
-so that no payload crosses a shuffle at all.  Topic and partition filters run
+bytes, once); jobs that keep few rows decode and select first, and remove
+copies among those; jobs that only count decode *first* into a few narrow
+columns so that no payload crosses a shuffle at all.  Topic and partition filters run
 before decoding so they reach the Parquet scan.
 """
 
@@ -62,9 +63,10 @@ def change_decode_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct change messages that cannot be decoded, with the reason
     (``null_payload``, ``malformed`` or ``invalid_utf8``) and the raw bytes,
     for a quarantine table."""
-    msgs = distinct_messages(_changes(spark, tables).select(*ENVELOPE, "value"))
-    decoded = decode_records(msgs, fields=[], keep=[*ENVELOPE, "value"])
-    return rejected(decoded).select(*ENVELOPE, F.col("reject_reason").alias("reason"), "value")
+    decoded = decode_records(_changes(spark, tables).select(*ENVELOPE, "value"), fields=[],
+                             keep=[*ENVELOPE, "value"])
+    return distinct_messages(rejected(decoded).select(
+        *ENVELOPE, F.col("reject_reason").alias("reason"), "value"))
 
 
 def column_image_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,12 +79,12 @@ def column_image_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def insert_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Decoded insert records (operation 5) of every change topic."""
-    msgs = distinct_messages(_changes(spark, tables).select(*ENVELOPE, "value"))
     records = accepted(decode_records(
-        msgs, fields=["operation_type", "table_name", "source", "csn", "operation_time",
-                      "key_column", "column"]))
-    return records.where(F.col("operation_type") == INSERT_CODE).select(
-        *ENVELOPE, "table_name", "source", "csn", "operation_time", "key_column", "column")
+        _changes(spark, tables).select(*ENVELOPE, "value"),
+        fields=["operation_type", "table_name", "source", "csn", "operation_time",
+                "key_column", "column"]))
+    return distinct_messages(records.where(F.col("operation_type") == INSERT_CODE).select(
+        *ENVELOPE, "table_name", "source", "csn", "operation_time", "key_column", "column"))
 
 
 def _decoded_narrow(log: DataFrame, fields: list[str]) -> DataFrame:
@@ -187,9 +189,9 @@ def message_key_decode(spark: SparkSession, tables: str, quarantine: str | None
 
 def message_key_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Non-null message keys that cannot be decoded, with the reason."""
-    msgs = distinct_messages(_changes(spark, tables).select(*MESSAGE_ID, "key")
-                             .where(F.col("key").isNotNull()))
-    return rejected(protobuf.decode(msgs, "Key", "key", [*MESSAGE_ID, "key"], fields=[]))
+    msgs = _changes(spark, tables).select(*MESSAGE_ID, "key").where(F.col("key").isNotNull())
+    return distinct_messages(rejected(
+        protobuf.decode(msgs, "Key", "key", [*MESSAGE_ID, "key"], fields=[])))
 
 
 def _checkpoints(spark: SparkSession, tables: str) -> DataFrame:
@@ -210,8 +212,9 @@ def extractor_checkpoint_decode(spark: SparkSession, tables: str,
 
 def extractor_checkpoint_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Progress markers that cannot be decoded, with the reason and payload."""
-    msgs = distinct_messages(read_table(spark, tables, CHECKPOINT_LOG).select(*ENVELOPE, "value"))
-    return rejected(protobuf.decode(msgs, "CheckPoint", "value", [*ENVELOPE, "value"], fields=[]))
+    msgs = read_table(spark, tables, CHECKPOINT_LOG).select(*ENVELOPE, "value")
+    return distinct_messages(rejected(
+        protobuf.decode(msgs, "CheckPoint", "value", [*ENVELOPE, "value"], fields=[])))
 
 
 def extractor_latest_checkpoint(spark: SparkSession, tables: str,
@@ -225,7 +228,7 @@ def extractor_latest_checkpoint(spark: SparkSession, tables: str,
                           "timestamp"),
                  F.struct("timestamp", "partition", "offset")).alias("m"),
         F.count(F.lit(1)).alias("marker_cnt"))
-    whole = F.col("m.checkpoint_time").rlike(r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
+    whole = F.col("m.checkpoint_time").rlike(r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z")
     wall = F.when(whole, F.col("m.checkpoint_time")).try_cast("timestamp_ntz")
     instant = F.convert_timezone(F.lit(zone), F.current_timezone(), wall).cast("timestamp")
     lag = (F.unix_micros(F.col("m.timestamp")) - F.unix_micros(instant)) / 1000

@@ -62,9 +62,8 @@ def daily_table_change_count(spark: SparkSession, tables: str, zone: str = DEFAU
 
 def table_change_rejects(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Unreadable JSON change messages with their reason (quarantine)."""
-    rows = distinct_messages(table_change_rows(read_table(spark, tables, TABLE_CHANGE_LOG), zone,
-                                               payload=True))
-    return keep_rows(rows, F.col("reject_reason").isNotNull())
+    rows = table_change_rows(read_table(spark, tables, TABLE_CHANGE_LOG), zone, payload=True)
+    return distinct_messages(keep_rows(rows, F.col("reject_reason").isNotNull()))
 
 
 def table_change_share(spark: SparkSession, tables: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -93,8 +92,8 @@ def json_payload_reasons(spark: SparkSession, tables: str) -> DataFrame:
 def json_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Unreadable messages of the JSON logs with envelope, text and reason,
     for the quarantine table."""
-    rows = distinct_messages(json_payload_reasons(spark, tables))
-    return keep_rows(rows, F.col("reason").isNotNull()).withColumn("text", utf8_text(F.col("value")))
+    rows = keep_rows(json_payload_reasons(spark, tables), F.col("reason").isNotNull())
+    return distinct_messages(rows).withColumn("text", utf8_text(F.col("value")))
 
 
 def json_reject_summary(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:

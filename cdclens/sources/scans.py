@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cdclens.operators.bounded import join_small
 from cdclens.sources.log import MESSAGE_ID
 
 ENVELOPE_NO_KEY = ["topic", "partition", "offset", "timestamp", "value"]
@@ -80,14 +79,13 @@ def read_from(log: DataFrame, starts: DataFrame, default: str | None = None) ->
 
     Partitions missing from ``starts`` are read from the beginning when
     ``default`` is ``earliest`` and skipped otherwise.  ``starts`` has one row
-    per partition, so its size is bounded by the topic metadata; it is
-    broadcast after a size check.
+    per partition, so Spark broadcasts it once it has measured its size.
     """
     if default == "earliest":
-        joined = join_small(log, starts, PARTITION_ID, "left")
+        joined = log.join(starts, PARTITION_ID, "left")
         keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     else:
-        joined = join_small(log, starts, PARTITION_ID, "inner")
+        joined = log.join(starts, PARTITION_ID)
         keep = F.col("offset") >= F.col("start_offset")
     return joined.where(keep).drop("start_offset")
 
