@@ -1,14 +1,11 @@
-"""Removal of passages that repeat across documents, by winnowing over lines.
+"""Removal of passages that repeat across documents, by winnowing over words.
 
-Passages are often pasted into the middle of a line, so texts are first wrapped
-into short lines at places that depend on the text alone: after line ends and
-punctuation.  Equal passages then have equal lines, wherever they stand.
-
-Of every few neighbouring runs of lines, the one with the least hash is a
-fingerprint; a repeated passage of enough lines has fingerprints in common with
-its first occurrence.  Places with the same fingerprint are joined with the
-first of them, matches are extended to both sides, and what has an earlier copy
-is deleted if it is long enough.
+Of every few neighbouring words, the one with the least hash is chosen, and the
+run of words from there on is a fingerprint.  The choice depends on nothing but
+these words, so a passage has the same fingerprints wherever it was pasted.
+Places with the same fingerprint are joined with the first of them, those that
+follow each other are put together and extended to both sides word by word, and
+what has an earlier copy is deleted if it is long enough.
 
 All steps are Spark's own operations on columns.
 """
@@ -20,20 +17,25 @@ from pyspark.sql import functions as F
 
 from cdclens.llm.texts import read_documents, saved
 
-LINE_START = r"(?<=[.,;:!?] )|(?<=\n)"
-RUN = 2
-"""Lines that a fingerprint covers."""
-WINDOW = 4
-"""Neighbouring runs of which one becomes a fingerprint: five equal lines always have one in common."""
+WORD_START = r"(?<=\s)(?=\S)|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u3001\u3002\uFF01\uFF0C\uFF1A\uFF1B\uFF1F])(?=\S)"
+"""Words begin after white space and, in scripts that have none, after each character."""
+BLANKS = " \t\r\n\f\v"
 LEAST_WORDS = 30
-"""Words in the whole lines of a repeated passage that is deleted: a passage of 50 words may begin and end within lines."""
+"""Words of a repeated passage that is deleted."""
+RUN = 16
+"""Words that a fingerprint covers: not fewer than WINDOW, so that the fingerprints of a passage leave no gap."""
+WINDOW = 11
+"""Neighbouring words of which one begins a fingerprint: RUN + WINDOW - 1 equal words always have one in common."""
+
+_PLACE = (1 << 31) - 1
 
-_SIDE = WINDOW - 1
-_SIDE_BITS = 63 // _SIDE
 
+def _words(text: Column) -> Column:
+    return F.split(text, WORD_START, -1)
 
-def _lines(text: Column) -> Column:
-    return F.split(text, LINE_START, -1)
+
+def _hashes(text: Column) -> Column:
+    return F.transform(_words(text), lambda x: F.xxhash64(F.btrim(x, F.lit(BLANKS))))
 
 
 def _with(frame: DataFrame, name: str, column: Column) -> DataFrame:
@@ -45,41 +47,61 @@ def _with(frame: DataFrame, name: str, column: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(column.alias(name)))))
 
 
-def _packed(lines: Column, first: Column, step: int) -> Column:
-    """Short hashes of the lines next to a run in one number, the nearest lowest; 0 stands for none."""
-    own = [F.coalesce(F.get(lines, first + F.lit(step * k)), F.lit(0)).bitwiseAND((1 << _SIDE_BITS) - 1) for k in range(_SIDE)]
-    return sum((F.shiftleft(x, _SIDE_BITS * k) for k, x in enumerate(own[1:], 1)), own[0])
-
-
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprints of each text: hash, number of the first line, and the hashes of the lines on both sides."""
-    lines = F.transform(_lines(F.col("text")), lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))))
-    rows = _with(docs, "lines", lines).select("doc_id", "row", "lines").where(F.size("lines") >= RUN)
-    runs = F.transform(F.sequence(F.lit(0), F.size("lines") - RUN), lambda i: F.struct(F.xxhash64(F.slice("lines", i + 1, RUN)).alias("print"), i.cast("int").alias("line")))
-    rows = _with(rows, "runs", runs)
-    least = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("runs") - WINDOW + 1)), lambda i: F.array_min(F.slice("runs", i, WINDOW)))
-    changes = F.filter("least", lambda x, i: (i == 0) | (x["line"] != F.get("least", i - 1)["line"]))
-    found = _with(rows, "least", least).select("doc_id", "row", "lines", F.explode(changes).alias("at"))
-    return found.select("at.print", "doc_id", "row", "at.line", _packed(F.col("lines"), F.col("at.line") - 1, -1).alias("before"), _packed(F.col("lines"), F.col("at.line") + RUN, 1).alias("after"))
+    """Fingerprints of each text: hash and number of the first word."""
+    rows = _with(docs, "words", _hashes(F.col("text"))).select("doc_id", "row", "words").where(F.size("words") >= RUN)
+    begins = F.slice("words", F.lit(1), F.size("words") - (RUN - 1))
+    rows = _with(rows, "least1", F.transform(begins, lambda x, i: F.shiftleft(x.bitwiseAND(0xFFFFFFFF), 31) + i))
+    size = 1
+    while size < WINDOW:
+        step, own = min(size, WINDOW - size), f"least{size}"
+        size += step
+        rows = _with(rows, f"least{size}", F.transform(own, lambda x, i: F.least(x, F.get(own, i + step)))).drop(own)
+    rows = _with(rows, "least", F.slice(f"least{size}", F.lit(1), F.greatest(F.lit(1), F.size(f"least{size}") - (WINDOW - 1))))
+    chosen = F.filter("least", lambda x, i: (i == 0) | (x != F.get("least", i - 1)))
+    places = F.transform(chosen, lambda x: x.bitwiseAND(_PLACE).cast("int"))
+    return rows.select("doc_id", "row", F.inline(F.transform(places, lambda at: F.struct(F.xxhash64(F.slice("words", at + 1, RUN)).alias("print"), at.alias("word")))))
+
+
+def _edges(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The hashes of the words next to both sides of each stretch (row, start, end), the nearest first."""
+    wanted = stretches.distinct().groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
+    rows = _with(docs.select("row", "text").join(wanted, "row"), "words", _hashes(F.col("text")))
+    side = F.sequence(F.lit(0), F.lit(WINDOW - 2))
+    beside = F.transform("wanted", lambda r: F.struct(
+        r["start"].alias("start"), r["end"].alias("end"),
+        F.transform(side, lambda i: F.get("words", r["start"] - 1 - i)).alias("before"), F.transform(side, lambda i: F.get("words", r["end"] + i)).alias("after"),
+    ))
+    return rows.select("row", F.inline(beside)).distinct()
 
 
 def _shared(own: str, other: str) -> Column:
-    """How many lines next to two runs are the same, from the nearest on."""
-    count: Column = F.lit(0)
-    for k in reversed(range(_SIDE)):
-        mine, theirs = (F.shiftright(F.col(c), _SIDE_BITS * k).bitwiseAND((1 << _SIDE_BITS) - 1) for c in (own, other))
-        count = F.when((mine == theirs) & (mine != 0), count + 1).otherwise(0)
-    return count
+    """How many words next to two stretches are the same, from the nearest on."""
+    differ = F.transform(F.arrays_zip(F.col(own).alias("a"), F.col(other).alias("b")), lambda p: ~F.coalesce(p["a"] == p["b"], F.lit(False)))
+    place = F.array_position(differ, True)
+    return F.when(place > 0, place - 1).otherwise(F.size(own)).cast("int")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Stretches of lines that occur earlier, by row: in a document with a smaller doc_id, or before in the same one."""
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """Stretches of words that occur earlier, by row: in a document with a smaller doc_id, or before in the same one."""
     prints = saved(fingerprints(docs), "fingerprints")
     repeated = prints.groupBy("print").agg(F.count("*").alias("places")).where("places > 1").select("print")
     prints = saved(prints.join(repeated, "print"), "repeated_fingerprints")
-    firsts = prints.groupBy("print").agg(F.min(F.struct("doc_id", "row", "line", "before", "after")).alias("first"))
-    later = prints.join(firsts, "print").where(~(F.col("row").eqNullSafe(F.col("first.row")) & (F.col("line") == F.col("first.line"))))
-    stretches = later.select("row", (F.col("line") - _shared("before", "first.before")).alias("start"), (F.col("line") + RUN + _shared("after", "first.after")).alias("end"))
+    firsts = prints.groupBy("print").agg(F.min(F.struct("doc_id", "row", "word")).alias("first"))
+    later = prints.join(firsts, "print").where(~(F.col("row").eqNullSafe(F.col("first.row")) & (F.col("word") == F.col("first.word"))))
+    later = later.select("row", "word", F.col("first.row").alias("first_row"), (F.col("word") - F.col("first.word")).alias("shift")).distinct()
+
+    alike = ["row", "first_row", "shift"]
+    in_order = Window.partitionBy(*alike).orderBy("word")
+    gap = F.coalesce(F.col("word") > F.lag("word").over(in_order) + RUN, F.lit(True)).cast("int")
+    joined = later.withColumn("gap", gap).withColumn("run", F.sum("gap").over(in_order)).groupBy(*alike, "run").agg(F.min("word").alias("start"), (F.max("word") + RUN).alias("end"))
+    joined = saved(joined.select("row", "start", "end", "first_row", (F.col("start") - F.col("shift")).alias("first_start"), (F.col("end") - F.col("shift")).alias("first_end")), "repeated_stretches")
+
+    edges = saved(_edges(docs, joined.select("row", "start", "end").union(joined.select("first_row", "first_start", "first_end"))), "edges")
+    theirs = edges.toDF("first_row", "first_start", "first_end", "first_before", "first_after")
+    both = joined.join(edges, ["row", "start", "end"]).join(theirs, ["first_row", "first_start", "first_end"])
+    stretches = both.select("row", (F.col("start") - _shared("before", "first_before")).alias("start"), (F.col("end") + _shared("after", "first_after")).alias("end"))
+
     in_order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = stretches.distinct().withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(in_order))
@@ -96,16 +118,16 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     removed = "removed_words"
     own = [c for c in docs.columns if c != removed]
     row = F.xxhash64("doc_id", "text")
-    runs = repeated_lines(docs.where("text is not null").select("doc_id", "text", row.alias("row")))
+    runs = repeated_words(docs.where("text is not null").select("doc_id", "text", row.alias("row")))
     runs = runs.select(F.col("row").alias("_row"), F.col("runs").alias("_runs"))
 
-    def words(lines: Column) -> Column:
-        return F.size(F.filter(F.split(F.array_join(lines, ""), r"\s+"), lambda w: w != ""))
+    def count(words: Column) -> Column:
+        return F.size(F.filter(words, lambda w: F.btrim(w, F.lit(BLANKS)) != ""))
 
-    found = _with(docs.select(*own).join(runs, row == F.col("_row"), "left"), "_lines", F.when(F.col("_runs").isNotNull(), _lines(F.col("text"))))
-    found = _with(found, "_long", F.filter("_runs", lambda r: words(F.slice("_lines", r["start"] + 1, r["end"] - r["start"])) >= least_words))
-    found = _with(found, "_kept", F.when(F.size("_long") > 0, F.filter("_lines", lambda _, i: ~F.exists("_long", lambda r: (i >= r["start"]) & (i < r["end"])))))
-    found = _with(found, removed, F.when(F.col("_kept").isNotNull(), words(F.col("_lines")) - words(F.col("_kept"))).otherwise(0).cast("long"))
+    found = _with(docs.select(*own).join(runs, row == F.col("_row"), "left"), "_long", F.filter("_runs", lambda r: r["end"] - r["start"] >= least_words))
+    found = _with(found, "_words", F.when(F.size("_long") > 0, _words(F.col("text"))))
+    found = _with(found, "_kept", F.when(F.col("_words").isNotNull(), F.filter("_words", lambda _, i: ~F.exists("_long", lambda r: (i >= r["start"]) & (i < r["end"])))))
+    found = _with(found, removed, F.when(F.col("_kept").isNotNull(), count(F.col("_words")) - count(F.col("_kept"))).otherwise(0).cast("long"))
     text = F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "")).otherwise(F.col("text"))
     return found.select(*(text.alias(c) if c == "text" else F.col(c) for c in own), removed)
 

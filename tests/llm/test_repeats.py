@@ -37,6 +37,25 @@ def test_passages_within_lines(spark):
         seen.add(inside)
 
 
+def test_passages_without_punctuation(spark):
+    """A passage is found wherever it was pasted, in texts of one long clause and in scripts without spaces; all texts are made up."""
+    rng = random.Random(8)
+
+    def clause(words: int) -> str:
+        return " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(3, 9))) for _ in range(words))
+
+    rows, passages = [], [clause(50) for _ in range(20)]
+    for i in range(40):
+        rows.append((i, f"{clause(rng.randrange(40))} x{i} {passages[i % 20]} y{i} {clause(rng.randrange(40))}"))
+    han = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60)) for _ in range(3)]
+    rows += [(100, han[0] + "\uFF0C" + han[1]), (101, han[2] + "\u3002" + han[1])]
+    found = {r.doc_id: r for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(20):
+        assert found[i].removed_words == 0 and found[i + 20].removed_words == 50
+        assert found[i + 20].text == rows[i + 20][1].replace(passages[i] + " ", "")
+    assert found[100].removed_words == 0 and (found[101].text, found[101].removed_words) == (han[2] + "\u3002", 60)
+
+
 def test_copies_and_repetition_within_a_document(spark):
     rng = random.Random(6)
     text, twice = prose(rng, 100), prose(rng, 100)
