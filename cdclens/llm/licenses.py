@@ -2,14 +2,16 @@
 
 The texts are compiled into one suffix automaton over words.  Reading a document
 through it gives, after each word, the longest run of words up to there that
-some licence text contains.  Long runs that continue the same text are chained,
-and a text whose words are covered well enough is reported.
+some licence text contains.  Long runs that continue the same text are chained.
+A short notice is reported if its words are covered well enough, a whole licence
+text if any passage of it is quoted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from importlib.resources import files
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,6 +30,20 @@ TEMPLATES = {
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "agpl-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "cc-by-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "cc-by-sa-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "lgpl-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "mpl-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+        "You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
     "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "gpl-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
@@ -46,6 +62,11 @@ TEMPLATES = {
 SHORTEST_RUN = 3
 """Words that a run must have to count, or all words of a shorter text."""
 LEAST_COVER = 0.8
+"""Share of a notice that must be quoted."""
+LEAST_QUOTED = 20
+"""Words of a whole licence text that must be quoted."""
+WHOLE_RUN = 5
+"""Words that a run must have to count for a whole licence text, which holds many common phrases."""
 LARGEST_GAP = 8
 """Words that a quotation may leave out or put in between two runs."""
 
@@ -58,6 +79,13 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_TO_WORDS).split()
 
 
+@lru_cache(maxsize=1)
+def whole_texts() -> tuple[tuple[str, str], ...]:
+    """Label and text of the licences in the package's ``license_texts``; a name's part after _ tells variants of a licence apart."""
+    found = (f for f in files("cdclens.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt"))
+    return tuple((f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8")) for f in sorted(found, key=lambda f: f.name))
+
+
 class Span(NamedTuple):
     """Words ``start`` to ``end`` (exclusive) of a document that quote a licence text, and the share of that text they cover."""
 
@@ -114,8 +142,12 @@ class SuffixAutomaton:
 
 
 class LicenseScanner:
-    def __init__(self, templates: dict[str, list[str]], phrases: dict[str, str]):
+    def __init__(self, templates: dict[str, list[str]], phrases: dict[str, str], whole: tuple[tuple[str, str], ...] = ()):
         self.texts = [(label, words(t.encode())) for label, texts in sorted(templates.items()) for t in texts]
+        self.notices = len(self.texts)
+        self.texts += [(label, words(t.encode())) for label, t in whole]
+        self.least_run = [min(SHORTEST_RUN, len(t)) for _, t in self.texts[: self.notices]] + [WHOLE_RUN] * len(whole)
+        self.least_words = [LEAST_COVER * len(t) for _, t in self.texts[: self.notices]] + [LEAST_QUOTED] * len(whole)
         self.automaton = SuffixAutomaton([t for _, t in self.texts])
         self.shortest = min([SHORTEST_RUN, *(len(t) for _, t in self.texts)])
         self.phrases = [(tuple(p.encode().split()), label) for p, label in phrases.items()]
@@ -143,21 +175,31 @@ class LicenseScanner:
         return found
 
     def spans(self, text: list[bytes]) -> list[Span]:
-        """Chains of runs that follow each other in the same licence text, where they cover enough of it."""
+        """Chains of runs that follow each other in the same licence text, where they cover enough of it.
+
+        Licences share much of their wording, so a chain gives way to one around
+        it that covers more words, unless it is a notice word for word.
+        """
         open_chains: dict[int, tuple[int, int, int, int]] = {}  # by licence text: first word, end, end in the licence text, words covered
         found = []
 
         def close(number: int) -> None:
             start, end, _, covered = open_chains.pop(number)
             label, template = self.texts[number]
-            if covered >= LEAST_COVER * len(template):
-                found.append(Span(label, start, end, covered / len(template)))
+            if covered >= self.least_words[number]:
+                found.append((Span(label, start, end, covered / len(template)), covered, number < self.notices))
+
+        def best(span: Span, covered: int, notice: bool) -> bool:
+            if notice and covered == span.end - span.start and span.cover == 1:
+                return True
+            around = (o for o in found if o[0].start <= span.start and o[0].end >= span.end)
+            return not any(words > covered or words == covered and o.cover > span.cover and (short and notice or o.label == span.label) for o, words, short in around)
 
         for start, length, state in self.runs(text):
             end = start + length
             places: dict[int, list[int]] = {}
             for number, place in self.automaton.ends[state]:
-                if length >= min(SHORTEST_RUN, len(self.texts[number][1])):
+                if length >= self.least_run[number]:
                     places.setdefault(number, []).append(place)
             for number, ends in places.items():
                 chain = open_chains.get(number)
@@ -172,7 +214,7 @@ class LicenseScanner:
                 open_chains[number] = start, end, min(ends), length
         for number in [*open_chains]:
             close(number)
-        return sorted(found, key=lambda s: (s.start, s.end, s.label))
+        return sorted((f[0] for f in found if best(*f)), key=lambda s: (s.start, s.end, s.label))
 
     def named(self, text: list[bytes]) -> list[tuple[int, str]]:
         """Where the phrases stand: first word and label."""
@@ -187,7 +229,7 @@ class LicenseScanner:
 
 @lru_cache(maxsize=2)
 def _scanner(templates: tuple, phrases: tuple) -> LicenseScanner:
-    return LicenseScanner({k: [*v] for k, v in templates}, dict(phrases))
+    return LicenseScanner({k: [*v] for k, v in templates}, dict(phrases), whole_texts())
 
 
 SCHEMA = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, spans array<struct<label: string, start: long, end: long, cover: double>>"
