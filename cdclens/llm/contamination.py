@@ -9,7 +9,8 @@ several walks with several keys make a miss unlikely.
 
 Windows in proportion to the items' sizes start at every fourth word of the
 documents, and at every word of the items.  Where keys agree, the edit distance
-between the whole item and the passage decides.
+between the whole item and the passage decides.  Items too short for windows are
+looked for word for word at every word.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from cdclens.llm.texts import byte_table, id_and_text, mix, read_documents, slic
 
 STRIDE = 4
 LEAST_WORDS = 8
-"""A shorter item is too common a phrase to show a leak, and is not looked for."""
+"""A shorter item is found only word for word."""
 WINDOWS = (4, 6, 9, 13, 19, 28, 42, 63, 94)
 """Words in a window; an item is looked for with the largest up to half its size."""
 WALKS = 4
@@ -74,6 +75,15 @@ def keys(words: np.ndarray, starts: np.ndarray, sizes: set[int]) -> Iterator[tup
         yield from found.items()
 
 
+def sequence_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """A key of the ``size`` words from each word on."""
+    count = max(len(words) - size + 1, 0)
+    found = np.zeros(count, np.uint64)
+    for k in range(size):
+        found = mix(found ^ words[k : k + count]) + np.uint64(k + 1)
+    return found
+
+
 def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """The stretch of ``text`` with the least edit distance to ``item``: distance, start and end."""
     places = np.arange(len(text) + 1)
@@ -94,13 +104,17 @@ class Items:
 
     def __init__(self, rows: pa.Table):
         self.ids, self.words, self.sizes = [], [], set()
-        all_keys, places = [], []
+        all_keys, places, short = [], [], defaultdict(list)
         for part in slices(iter(rows.to_batches())):
             starts, ends, first = word_spans(part, SEPARATORS)
             hashes = word_hashes(part, starts, ends)
             for i, item in enumerate(part.ids.to_pylist()):
                 words = hashes[first[i] : first[i + 1]]
                 if len(words) < LEAST_WORDS:
+                    if len(words):
+                        short[len(words)].append((int(sequence_keys(words, len(words))[0]), len(self.ids)))
+                        self.ids.append(item)
+                        self.words.append(words)
                     continue
                 size = max(s for s in WINDOWS if s <= len(words) // 2)
                 offsets = np.arange(len(words) - size + 1)
@@ -110,6 +124,7 @@ class Items:
                 self.sizes.add(size)
                 self.ids.append(item)
                 self.words.append(words)
+        self.short = {size: tuple(map(np.array, zip(*sorted(own), strict=True))) for size, own in short.items()}
         self.keys = np.concatenate([*all_keys, np.zeros(0, np.uint64)])
         order = np.argsort(self.keys, kind="stable")
         self.keys, self.places = self.keys[order], np.concatenate([*places, np.zeros((2, 0), np.int64)], 1)[:, order]
@@ -118,6 +133,16 @@ class Items:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.keys >> np.uint64(42)] = True
 
+    def exact(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Short items and the places in the words where they begin, in order for each size."""
+        for size, (known, numbers) in self.short.items():
+            own, known = sequence_keys(words, size), known.astype(np.uint64)
+            low, high = (np.searchsorted(known, own, side) for side in ("left", "right"))
+            for begin in np.flatnonzero(high > low).tolist():
+                for item in numbers[low[begin] : high[begin]].tolist():
+                    if np.array_equal(self.words[item], words[begin : begin + size]):
+                        yield item, begin
+
     def alike(self, words: np.ndarray, begin: np.ndarray, own: np.ndarray, size: int) -> np.ndarray:
         """Whether a window of the words holds most words of an item's window."""
         places = np.arange(size)
@@ -165,6 +190,11 @@ def _search(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     if edits <= slack:
                         until[item, d] = low + b
                         rows.append((d, item, low + a, low + b, edits))
+            for item, begin in items.exact(words):
+                doc, end = int(np.searchsorted(first, begin, "right")) - 1, begin + len(items.words[item])
+                if end <= first[doc + 1] and begin >= until.get((item, doc), 0):
+                    until[item, doc] = end
+                    rows.append((doc, item, begin, end, 0))
             if rows:
                 doc, item, a, b, edits = map(np.array, zip(*rows, strict=True))
                 letters = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])  # characters, not bytes
@@ -181,8 +211,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are compared without case or punctuation.  Each passage has its words
     (``last_word`` exclusive), its characters from ``start`` to ``end`` and the
-    words ``edits`` changed.  Nothing is found in null and empty texts, nor for
-    items of fewer than eight words.  Repeated rows are found repeatedly,
+    words ``edits`` changed.  Items of fewer than eight words are found without
+    any edits only.  Nothing is found in null and empty texts.  Repeated rows are found repeatedly,
     repeated items once.
     """
     known = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()

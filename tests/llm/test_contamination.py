@@ -59,11 +59,19 @@ def test_odd_rows_and_no_rows(spark):
     benchmark = spark.createDataFrame([("a", item), ("a", item), ("b", None), ("c", ""), ("d", "too short")], "item_id string, text string")
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, f"É. {item}", None), (3, f"É. {item}", None), (None, item, "x"), (4, "too short", "x")], "doc_id long, text string, item_id string")
     found = sorted((r.doc_id or 0, r.item_id, r.start, r.edits) for r in contamination.leaks(docs, benchmark).collect())
-    assert found == [(0, "a", 0, 0), (3, "a", 3, 0), (3, "a", 3, 0)]
+    assert found == [(0, "a", 0, 0), (3, "a", 3, 0), (3, "a", 3, 0), (4, "d", 0, 0)]
     assert contamination.leaks(docs.limit(0), benchmark).count() == 0
     assert contamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "What is the capital of France?"), (3, "Abracadabra!"), (4, "...")], "item_id long, text string")
+    texts = ["Quiz: who wrote HAMLET, who wrote Hamlet", "who wrote", "Hamlet. What is the capital of France", "what is the old capital of France", "abracadabra", "who wrote Macbeth"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.last_word, r.edits) for r in contamination.leaks(docs, items).collect()}
+    assert found == {(0, 1, 1, 4, 0), (0, 1, 4, 7, 0), (2, 2, 1, 7, 0), (4, 3, 0, 1, 0)}
+
+
 def test_only_documents_with_items_go(spark, tmp_path):
     item = "one two three four five six seven eight nine ten"
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
