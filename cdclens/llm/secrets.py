@@ -43,7 +43,7 @@ def _matches(text: Column, kind: str) -> Column:
         F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("gap"), found.alias("match"), values.alias("value")),
         lambda m, i: F.struct(
             F.lit(kind).alias("kind"), i.alias("number"), F.length(m["gap"]).alias("gap"), F.length(m["match"]).alias("size"), F.length(m["value"]).alias("value_size"),
-            F.sha2(m["value"], 256).alias("value"), (F.size(F.array_distinct(F.split(F.substring(m["value"], 1, 200), ""))) >= LEAST_VARIETY).alias("varied"),
+            F.sha2(m["value"], 256).alias("value"), (F.size(F.array_distinct(F.split(m["value"], ""))) >= LEAST_VARIETY).alias("varied"),
         ),
     )
 
