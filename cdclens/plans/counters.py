@@ -8,7 +8,7 @@ the jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdclens.functions.time import DAY, DEFAULT_ZONE, HOUR, local_label
@@ -354,9 +354,8 @@ def counter_expiry(spark: SparkSession, tables: str, ttl_days: int = 31,
                         local_label(F.col("timestamp"), DAY, zone).alias("day"))
            .agg(F.count(F.lit(1)).alias("msg_cnt"), F.max("timestamp").alias("last_write")))
     expires = F.timestamp_micros(F.unix_micros("last_write") + F.lit(ttl_days * 86_400_000_000))
-    # One row per counter (partitions x days), so a global window is small.
-    as_of = F.max("last_write").over(Window.partitionBy())
-    return (per.withColumn("expires_at", expires).withColumn("as_of", as_of)
+    as_of = per.agg(F.max("last_write").alias("as_of"))
+    return (per.withColumn("expires_at", expires).crossJoin(F.broadcast(as_of))
             .where(F.col("expires_at") > F.col("as_of"))
             .select("topic", "partition", "day", "msg_cnt", "last_write", "expires_at"))
 

@@ -10,7 +10,7 @@ before decoding so they reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdclens.functions.keys import INSERT_CODE, op_label
@@ -149,10 +149,10 @@ def retain_last_month(counts: DataFrame, as_of: str | None = None) -> DataFrame:
     """Rows whose ``day`` (yyyy-MM-dd) lies in (as_of - 1 month, as_of];
     ``as_of`` defaults to the greatest day present."""
     day = F.to_date("day")
-    # Day counters are few (one per topic and day), so one window over all of
-    # them is cheap.
-    upper = F.to_date(F.lit(as_of)) if as_of else F.max(day).over(Window.partitionBy())
-    kept = counts.withColumn("_as_of", upper)
+    if as_of:
+        kept = counts.withColumn("_as_of", F.to_date(F.lit(as_of)))
+    else:
+        kept = counts.crossJoin(F.broadcast(counts.agg(F.max(day).alias("_as_of"))))
     return (kept.where((day > F.add_months(F.col("_as_of"), -1)) & (day <= F.col("_as_of")))
             .drop("_as_of"))
 

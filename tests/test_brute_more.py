@@ -109,3 +109,9 @@ def test_relation_json_fields(spark, tables):
             continue
         want.add((r["topic"], r["partition"], r["offset"], *[f[k] for k in brute.REL]))
     assert set(rows_of(relations.relation_json_fields(spark, tables))) == want
+
+
+def test_latest_times_are_combined_in_every_task(spark, tables):
+    """No window gathers all counters in one task to find the latest."""
+    for found in (counters.counter_expiry(spark, tables), decoding.month_retention_counters(spark, tables)):
+        assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
