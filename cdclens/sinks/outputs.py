@@ -63,7 +63,8 @@ def write_bulk(docs: DataFrame, path: str) -> str:
                          fmt="text")
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[str]:
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the versions under ``root`` that were written whole, in order."""
     return [v for v in subfolders(spark, root, VERSION_PREFIX)
             if committed(spark, f"{root.rstrip('/')}/{v}")]
 
@@ -87,7 +88,7 @@ def write_current(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """Read the latest committed version of a table written by ``write_current``."""
-    versions = _committed_versions(spark, root)
+    versions = committed_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no committed version under {root}")
     reader = spark.read.format(fmt) if schema is None else spark.read.format(fmt).schema(schema)
