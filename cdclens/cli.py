@@ -22,7 +22,8 @@ def _source(spark, args):
     if args.files:
         log = read_log_stream(spark, args.files, args.max_files)
         if args.start_ms is not None:
-            log = jobs.seek_stream(log, read_log(spark, args.files), args.start_ms)
+            log = jobs.seek_stream(log, read_log(spark, args.files), args.start_ms,
+                                   f"{args.checkpoint.rstrip('/')}-positions")
         return log
     assign = None
     if args.assign:

@@ -74,6 +74,31 @@ def start_positions_by_timestamp(log: DataFrame, start_ms: int) -> DataFrame:
             .groupBy(*PARTITION_ID).agg(F.min("offset").alias("start_offset")))
 
 
+def seek_positions(log: DataFrame, start_ms: int, ends: DataFrame | None = None) -> DataFrame:
+    """Per partition present when reading begins, the offset to start at.
+
+    That is its first offset, up to its end, whose timestamp is at or after
+    ``start_ms``, or just after its end if there is none.  ``ends`` has the
+    greatest offset (``end_offset``) of each partition; without it, the log as
+    it is now decides.
+    """
+    check_start(start_ms)
+    at_or_after = F.col("timestamp") >= F.timestamp_millis(F.lit(start_ms))
+    first = F.min(F.when(at_or_after, F.col("offset")))
+    if ends is None:
+        return log.groupBy(*PARTITION_ID).agg(F.coalesce(first, F.max("offset") + 1).alias("start_offset"))
+    known = log.join(ends, PARTITION_ID).where(F.col("offset") <= F.col("end_offset"))
+    return (ends.join(known.groupBy(*PARTITION_ID).agg(first.alias("first")), PARTITION_ID, "left")
+            .select(*PARTITION_ID, F.coalesce("first", F.col("end_offset") + 1).alias("start_offset")))
+
+
+def check_start(start_ms: int, now_ms: int | None = None) -> None:
+    """Raise for a start time before the epoch or in the future."""
+    now_ms = int(time.time() * 1000) if now_ms is None else now_ms
+    if not 0 <= start_ms <= now_ms:
+        raise ValueError(f"start timestamp {start_ms} must lie between 0 and now")
+
+
 def read_from(log: DataFrame, starts: DataFrame, default: str | None = None) -> DataFrame:
     """Rows at or after each partition's ``start_offset``.
 
@@ -96,9 +121,7 @@ def seek_timestamp(log: DataFrame, start_ms: int, now_ms: int | None = None) ->
     This is a seek, not a time filter: later offsets with older timestamps
     are still read.  A partition with no such offset gives nothing.
     """
-    now_ms = int(time.time() * 1000) if now_ms is None else now_ms
-    if not 0 <= start_ms <= now_ms:
-        raise ValueError(f"start timestamp {start_ms} must lie between 0 and now")
+    check_start(start_ms, now_ms)
     return read_from(log, start_positions_by_timestamp(log, start_ms))
 
 
