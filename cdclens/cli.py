@@ -57,6 +57,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--starting")
     p.add_argument("--start-ms", type=int, help="seek every partition to this epoch-ms time")
     p.add_argument("--day-cnt", type=int, default=1, help="a day's curve state is cleared 2 x this many days after its last write")
+    p.add_argument("--window-minutes", type=int, default=2, help="window size of running totals and the intraday curve")
+    p.add_argument("--delay", help="how late a message may come, such as '10 minutes'")
+    p.add_argument("--print", action="store_true", help="also print updated totals of inserted orders")
     p.add_argument("--kafka-option", action="append", default=[])
     p.add_argument("--store", help="output table folder")
     p.add_argument("--checkpoint", required=True)
@@ -76,17 +79,18 @@ def main(argv: list[str] | None = None) -> None:
     ck = args.checkpoint.rstrip("/")
     if args.job in ("daily-count", "hourly-count"):
         unit = "day" if args.job == "daily-count" else "hour"
-        delay = jobs.DAILY_DELAY if unit == "day" else jobs.HOURLY_DELAY
+        delay = args.delay or (jobs.DAILY_DELAY if unit == "day" else jobs.HOURLY_DELAY)
         queries = [jobs.start_bucket_counter(log, args.store, ck, unit, delay, **trig)]
     elif args.job == "window-totals":
-        queries = [jobs.start_running_totals(log, args.store, ck, **trig)]
+        queries = [jobs.start_running_totals(log, args.store, ck, args.window_minutes, args.delay or jobs.WINDOW_DELAY, **trig)]
     elif args.job == "intraday-curve":
-        queries = [jobs.start_running_totals(log, args.store, ck, per_day=True,
+        queries = [jobs.start_running_totals(log, args.store, ck, args.window_minutes,
+                                             args.delay or jobs.WINDOW_DELAY, per_day=True,
                                              expire_ms=2 * args.day_cnt * 86_400_000, **trig)]
     elif args.job == "inserted-orders":
         queries = list(jobs.start_inserted_orders(log, args.store, f"{ck}/counts", args.quarantine,
                                                   f"{ck}/rejects", args.order_topic,
-                                                  args.order_partition, **trig))
+                                                  args.order_partition, echo=args.print, **trig))
     elif args.job == "table-changes":
         queries = list(jobs.start_table_change_counter(log, args.store, f"{ck}/counts",
                                                        args.quarantine, f"{ck}/rejects", **trig))

@@ -35,9 +35,11 @@ def to_topic(df: DataFrame, topic: str, value: str = "value",
         raise ValueError("give kafka options or a path")
 
 
-def to_console(df: DataFrame, n: int = 20) -> None:
-    """Print rows, for jobs whose output is read off the console."""
-    df.show(n, truncate=False)
+def to_console(df: DataFrame) -> None:
+    """Print every row as a line of values separated by commas, for jobs whose
+    output is read off the console.  Rows come over one partition at a time."""
+    for row in df.toLocalIterator():
+        print(*row, sep=",", flush=True)
 
 
 def write_day_text(df: DataFrame, root: str, day: str, column: str = "doc") -> str:

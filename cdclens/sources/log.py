@@ -89,8 +89,9 @@ def kafka_options(bootstrap_servers: str, topics: str | Iterable[str] | None = N
     an iterable), ``pattern`` (every topic whose whole name matches) or
     ``assign`` (topic -> partitions).  Start: ``starting`` is ``earliest``
     or ``latest``; ``starting_offsets`` gives inclusive offsets per
-    (topic, partition), the others starting at ``starting`` (default
-    earliest); ``starting_timestamp_ms`` seeks every partition to its first
+    (topic, partition) of an ``assign``, the others in it starting at
+    ``starting`` (default earliest).  Kafka's source wants an offset for every
+    partition, so this needs the partitions to be listed.  ``starting_timestamp_ms`` seeks every partition to its first
     offset at or after that time, or its end when there is none.
     ``security`` carries the caller's TLS or SASL settings
     (``kafka.security.protocol``, ``kafka.ssl.truststore.location``, ...);
@@ -98,6 +99,8 @@ def kafka_options(bootstrap_servers: str, topics: str | Iterable[str] | None = N
     """
     if sum(x is not None for x in (topics, pattern, assign)) != 1:
         raise ValueError("give exactly one of topics, pattern or assign")
+    if starting_offsets and assign is None:
+        raise ValueError("starting offsets need assign, with all partitions to read")
     opts = {"kafka.bootstrap.servers": bootstrap_servers}
     if topics is not None:
         names = topics.split(",") if isinstance(topics, str) else list(topics)
@@ -112,10 +115,9 @@ def kafka_options(bootstrap_servers: str, topics: str | Iterable[str] | None = N
         by_topic: dict[str, dict[str, int]] = {}
         for (t, p), o in starting_offsets.items():
             by_topic.setdefault(t, {})[str(int(p))] = int(o)
-        if assign:
-            for t, ps in assign.items():
-                for p in ps:
-                    by_topic.setdefault(t, {}).setdefault(str(int(p)), default)
+        for t, ps in assign.items():
+            for p in ps:
+                by_topic.setdefault(t, {}).setdefault(str(int(p)), default)
         opts["startingOffsets"] = json.dumps(by_topic)
     elif starting_timestamp_ms is not None:
         opts["startingTimestamp"] = str(int(starting_timestamp_ms))

@@ -25,6 +25,8 @@ def test_kafka_start_positions():
     opts = kafka_options("b:9092", assign={"t": [0, 1]}, starting_offsets={("t", 0): 42},
                          starting="latest")
     assert json.loads(opts["startingOffsets"]) == {"t": {"0": 42, "1": -1}}
+    with pytest.raises(ValueError, match="assign"):
+        kafka_options("b:9092", topics="t", starting_offsets={("t", 0): 42})
     opts = kafka_options("b:9092", topics="t", starting="earliest",
                          security={"kafka.security.protocol": "SSL"})
     assert opts["startingOffsets"] == "earliest" and opts["kafka.security.protocol"] == "SSL"
