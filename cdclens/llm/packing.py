@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cdclens.llm.texts import id_and_text, read_documents, saved
 
@@ -46,14 +47,26 @@ def _encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _library(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary)
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The ids of a text's tokens, by the faster of two libraries unless a long stretch of white space is too much for it."""
+    try:
+        return _encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_library(vocabulary).encode(text, add_special_tokens=False).ids)
+
+
 def _cut(vocabulary: str, size: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(vocabulary).encode_to_numpy
         end = np.array([SEPARATOR], "<u4")
         for batch in batches:
             ids, number, start, length, crc, tokens = [], [], [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = np.concatenate([encode(text.as_py(), allowed_special="all").astype("<u4"), end])
+                found = np.concatenate([token_ids(text.as_py(), vocabulary).astype("<u4"), end])
                 first = len(found) % size or size
                 for k, at in enumerate([0, *range(first, len(found), size)]):
                     part = found[at : at + size] if at else found[:first]

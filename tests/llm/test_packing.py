@@ -64,6 +64,12 @@ def test_pieces_and_sequences(spark):
     assert all(whole[r.sequence_id][r.offset : r.offset + r.length] == r.ids for r in rows)
 
 
+def test_long_white_space():
+    vocabulary = packing.read_vocabulary("byte_bpe_50k.json")
+    text = "a" + " " * 2_000_000 + "b"
+    assert packing.token_ids(text, vocabulary).tolist() == Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
