@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +82,26 @@ def reject_reason(payload: Column, text: Column, parsed: Column) -> Column:
             .when(~is_object(parsed, text), F.lit(MALFORMED)))
 
 
+NUMBER = (r'\G((?:[^"\-0-9]|"(?:[^"\\]|\\.)*+")*+)'
+          r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)(?=[\s,}\]])')
+"""A JSON number and all before it since the last one, strings passed over whole."""
+
+
+def numbers_as_text(text: Column) -> Column:
+    """JSON text with its numbers as strings, which keeps them as written.
+
+    Parsing a number into text gives another form of it (``1.50`` becomes
+    ``1.5``, ``1e2`` becomes ``100.0``).  Text without fractions or exponents stays
+    as it is, and so does what follows a malformed number.
+    """
+    return F.when(text.rlike("[0-9][.eE][-+0-9]"), F.regexp_replace(text, NUMBER, '$1"$2"')).otherwise(text)
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Read objects that repeat a member into VARIANT, with its last value; by default Spark rejects them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_payload(payload: Column, fields: Iterable[str], variants: Iterable[str] = ()) -> Column:
     """Decode a binary payload as UTF-8 (with replacement) and parse it."""
     return parse_object(utf8_text(payload), text_schema(fields, variants))

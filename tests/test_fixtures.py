@@ -9,7 +9,7 @@ from cdclens.operators import protobuf
 from cdclens.operators.ranges import FIXED_SPLIT_KEYS, range_id, split_keys
 from cdclens.plans import counters, decoding, extracts, relations, scans, texts
 from cdclens.plans.documents import documents
-from helpers import write_log
+from helpers import rows_of, write_log
 
 T0 = 1579017600000  # 2020-01-15 00:00 in UTC+8
 
@@ -238,3 +238,18 @@ def test_key_spread_over_partitions(spark, scratch):
     assert history == [(1, 0, 10, "A", ["province_code", "is_outer_order", "outer_order_id"]),
                        (2, 0, 11, "C", ["outer_order_id"]),
                        (3, 1, 3, "B", ["outer_order_id"])]
+
+
+def test_numbers_are_read_as_written(spark, scratch):
+    """Relation fields made up for the test, with numbers in odd forms."""
+    values = ['{"TRADE_ID":1.50,"PROVINCE_CODE":1e2,"SYS_CODE":"a 2.50, \\"3.0\\"","IS_OUTER_ORDER":-0.10,"OUTER_ORDER_ID":7}', '{"TRADE_ID":01.5,"PROVINCE_CODE":"1","SYS_CODE":"x"}']
+    write_log(scratch, "relation_log", [("r", 0, i, i, None, v.encode()) for i, v in enumerate(values)])
+    rows = rows_of(relations.relation_json_fields(spark, scratch))
+    assert rows == [("r", 0, 0, "1.50", "1e2", "-0.10", "7", 'a 2.50, "3.0"')]
+
+
+def test_repeated_members_are_no_reason_to_reject(spark, scratch):
+    """An order, made up for the test, that repeats a member counts with the last value."""
+    write_log(scratch, "op_log", [("o", 0, 1, 1, None, b'{"OPERATION_TYPE__":"I","DATA__":{"PROVINCE_CODE":"11","PROVINCE_CODE":"12"}}')])
+    rows = extracts.inner_document_unwrap(spark, scratch).collect()
+    assert [(r.inner_form, r.province_code) for r in rows] == [("object", "12")]
