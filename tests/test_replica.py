@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import brute
+from cdclens.operators import replica as operators
 from cdclens.operators.replica import cell_writes, latest_writes, standing_cells, with_row_keys
 from cdclens.plans import replica
 from cdclens.sources.log import ENVELOPE_SCHEMA, read_table
@@ -104,6 +105,8 @@ def test_moved_deleted_and_inserted_rows(spark):
     for codes in ((), (3,)):
         got = standing_cells(latest_writes(cell_writes(with_row_keys(table, codes))))
         assert set(rows_of(got)) == apply(records, codes)
+        found = rows_of(operators.contradictions(with_row_keys(table, codes)))
+        assert found and len(found) == len(set(found)) and set(found) == contradictions(records, codes)
 
 
 def test_rejects_and_empty_logs(spark, tables, scratch):
@@ -113,3 +116,94 @@ def test_rejects_and_empty_logs(spark, tables, scratch):
     assert sorted(got) == sorted({(r["topic"], r["partition"], r["offset"]) for r in messages} - fine)
     replica.update_replica(spark.createDataFrame([], ENVELOPE_SCHEMA), f"{scratch}/none")
     assert replica.read_replica(spark, f"{scratch}/none").count() == 0
+
+
+def contradictions(records: list[dict], delete_codes=()) -> set:
+    """Apply the records one after another, and look at each one's old images first."""
+    def order(r):
+        return r["trail_seq"], r["trail_rba"], r["timestamp"], r["topic"], r["partition"], r["offset"]
+
+    out, done, seen = set(), [], set()
+    rows: dict[tuple, dict] = {}
+    for r in sorted(records, key=order):
+        if not r["keys"]:
+            continue
+        former = (r["source"], r["table_name"], key(r["keys"], "old", "new"))
+        place = (r["source"], r["trail_seq"], r["trail_rba"])
+        if r["operation_type"] != 5 and place not in seen:
+            for is_key, entries in ((True, r["keys"]), (False, r["cols"])):
+                for pos, c in enumerate(entries):
+                    cell = rows.get(former, {}).get(c["index"])
+                    if c["old_have"] and cell and cell[0] != image(c, "old"):
+                        out.add((r["topic"], r["partition"], r["offset"], is_key, pos, *former, c["index"], image(c, "old"), *cell))
+        seen.add(place)
+        done.append(r)
+        now = (*former[:2], key(r["keys"], "new", "old"))
+        if now != former:
+            rows.pop(former, None)
+        if now != former or r["operation_type"] == 5 or r["operation_type"] in delete_codes:
+            rows.pop(now, None)
+        if r["operation_type"] not in delete_codes:
+            for c in r["keys"] + r["cols"]:
+                if c["new_have"]:
+                    rows.setdefault(now, {})[c["index"]] = (image(c, "new"), r["topic"], r["partition"], r["offset"])
+    return out
+
+
+def test_lost_changes(spark, tables):
+    records = decoded(tables)
+    found = rows_of(replica.lost_change_audit(spark, tables))
+    assert found and len(found) == len(set(found)) and set(found) == contradictions(records)
+    codes = {r["operation_type"] for r in records} - {5, 0}
+    assert set(rows_of(replica.lost_change_audit(spark, tables, codes))) == contradictions(records, codes)
+
+
+def layout(records: list[dict]) -> list[tuple]:
+    columns: dict[tuple, list] = {}
+    for r in sorted(records, key=lambda r: (r["trail_seq"], r["trail_rba"], r["timestamp"], r["topic"], r["partition"], r["offset"])):
+        for c in r["keys"] + r["cols"]:
+            columns.setdefault((r["source"], r["table_name"], c["index"]), []).append((c["name"], r["csn"], r["operation_time"]))
+    out = []
+    for column, entries in columns.items():
+        stretches: list[list] = []
+        for name, csn, time in [e for e in entries if e[0]] or entries:
+            if not stretches or stretches[-1][0] != name:
+                stretches.append([name, csn, time, 0])
+            stretches[-1][3] += 1
+        out += [(*column, i, *s, i == len(stretches)) for i, s in enumerate(stretches, 1)]
+    return sorted(out, key=repr)
+
+
+def test_column_layouts(spark, tables):
+    assert rows_of(replica.column_layout_history(spark, tables)) == layout(decoded(tables))
+
+
+def transactions(folder: str, records: list[dict]) -> list[tuple]:
+    reached: dict[str, tuple] = {}
+    for r in brute.load(folder, "checkpoint_log"):
+        reason, m = brute.decode_flat(r["value"], brute.CHECKPOINT_SPEC)
+        if reason is None:
+            reached[m["source"]] = max(reached.get(m["source"], (0, 0)), (m["begin_trans_trail_seq"], m["begin_trans_trail_rba"]))
+    groups: dict[tuple, dict] = {}
+    for r in sorted(records, key=lambda r: (r["timestamp"], r["topic"], r["partition"], r["offset"])):
+        if r["xid"]:
+            groups.setdefault((r["source"], r["xid"], r["begin_seq"], r["begin_rba"]), {}).setdefault((r["trail_seq"], r["trail_rba"]), r)
+    out = []
+    for own, changes in groups.items():
+        ordered = [changes[k] for k in sorted(changes)]
+        out.append((*own, ordered[-1]["csn"], len(ordered), reached.get(own[0], (-1, 0)) > own[2:],
+                    [(r["topic"], r["partition"], r["offset"], r["table_name"], r["operation_type"]) for r in ordered]))
+    return sorted(out, key=repr)
+
+
+def test_transactions(spark, tables, scratch):
+    from cdclens.plans.transactions import publish_complete, source_transaction_feed
+    want = transactions(tables, decoded(tables))
+    found = source_transaction_feed(spark, tables)
+    assert sorted([(*r[:-1], [tuple(c) for c in r.changes]) for r in found.collect()], key=repr) == want
+    # A first run knows fewer markers; the next one publishes the rest, and a third nothing.
+    early = found.withColumn("complete", found.complete & (found.begin_trans_trail_seq % 2 == 0))
+    for run in (early, found, found):
+        publish_complete(run, f"{scratch}/published")
+    ids = [tuple(r) for r in spark.read.parquet(f"{scratch}/published").select("source", "xid", "begin_trans_trail_seq", "begin_trans_trail_rba").collect()]
+    assert sorted(ids) == sorted(r[:4] for r in want if r[6])
