@@ -15,6 +15,10 @@ COMPARED_FIELDS = ["ORDER_TIME", "PROVINCE_CODE", "TRADE_TYPE_CODE", "NET_TYPE_C
 NO_ORDER_ID = "no_order_id"
 DELETED = "D"
 
+ORDER_POSITION = ["timestamp", "partition", "offset", "topic"]
+ORDER_SCHEMA = ("order_id string, latest struct<timestamp: timestamp, partition: int, offset: bigint, topic: string,"
+                " deleted: boolean, doc: string>")
+
 _MESSAGE = ["topic", "partition", "offset", "timestamp"]
 
 
@@ -69,6 +73,27 @@ def order_feed_reconciliation(spark: SparkSession, tables: str, day: str | None
     return compared.select("order_id", status.alias("status"), "diff_fields", "action_cnt", "operation_cnt")
 
 
+def latest_orders(log: DataFrame) -> DataFrame:
+    """Per order id the operation message that decides: its position, and the order's document unless it deletes it."""
+    rows = operation_messages(log).select(
+        F.col("inner.ORDER_ID").alias("order_id"), *_MESSAGE, F.col("operation").eqNullSafe(DELETED).alias("deleted"), "doc",
+        (no_order_reason(F.col("readable"), F.col("inner_form")).isNull() & F.col("inner.ORDER_ID").isNotNull()).alias("ok"))
+    return newest(keep_rows(rows, F.col("ok")).select(
+        "order_id", F.struct(*ORDER_POSITION, "deleted", F.when(~F.col("deleted"), F.col("doc")).alias("doc")).alias("latest")))
+
+
+def newest(orders: DataFrame) -> DataFrame:
+    """One row per order id: the latest of its messages, in whatever order they came."""
+    return orders.groupBy("order_id").agg(F.max("latest").alias("latest"))
+
+
+def order_actions(orders: DataFrame, index_name: str) -> DataFrame:
+    """Bulk-indexing actions that bring a search index up to date, with the order id as document id."""
+    target = F.struct(F.lit(index_name).alias("_index"), F.col("order_id").alias("_id"))
+    action = F.when(F.col("latest.deleted"), F.to_json(F.struct(target.alias("delete")))).otherwise(F.to_json(F.struct(target.alias("index"))))
+    return orders.select("order_id", action.alias("action"), F.col("latest.doc").alias("source"))
+
+
 def leading_day(text: Column) -> Column:
     """The calendar date that ``text`` starts with (yyyy-MM-dd, yyyy/MM/dd or yyyyMMdd) as yyyy-MM-dd, else null."""
     digits = F.regexp_extract(text, r"\A([0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/|[0-9]{2})[0-9]{2})", 1)

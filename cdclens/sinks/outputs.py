@@ -55,13 +55,13 @@ def read_day_text(spark: SparkSession, root: str, day: str) -> DataFrame:
     return read_current(spark, f"{root.rstrip('/')}/{day}", fmt="text")
 
 
-def write_bulk(docs: DataFrame, path: str) -> str:
+def write_bulk(docs: DataFrame, path: str, key: str = "line_id") -> str:
     """Write bulk-indexing files as a new version under ``path``: each
-    document's action line, then its source line.  Action lines carry a
-    stable id, so re-indexing a replay overwrites documents instead of adding
-    copies."""
-    lines = docs.select("line_id", F.posexplode(F.array("action", "source")).alias("pos", "line"))
-    return write_current(lines.sortWithinPartitions("line_id", "pos").select("line"), path,
+    document's action line, then its source line, if it has one (a deletion has
+    none).  Action lines carry a stable id, so re-indexing a replay overwrites
+    documents instead of adding copies."""
+    lines = docs.select(key, F.posexplode(F.array("action", "source")).alias("pos", "line")).where(F.col("line").isNotNull())
+    return write_current(lines.sortWithinPartitions(key, "pos").select("line"), path,
                          fmt="text")
 
 

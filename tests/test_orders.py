@@ -109,3 +109,52 @@ def test_days_and_amounts(spark):
     texts = ["1.50", " 1e2\n", "-3", "", " ", "1,5", "NaN", "0x1", "5 0", ".5", "1e400", None]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(orders.amount(F.col("t"))).collect()
     assert [None if r[0] is None else Decimal(r[0]) for r in got] == [number(t) for t in texts]
+
+
+def test_search_index_in_batches(spark, tables, scratch):
+    """The index is right after batches in any order and a replay, and the bulk files lead to it."""
+    import os
+
+    import pyarrow.parquet as pq
+    from cdclens.sources.log import read_log_stream
+    from cdclens.streaming import jobs
+
+    latest = {}
+    for r in brute.distinct(brute.load(tables, "op_log")):
+        try:
+            outer = brute.parse_object(brute.text(r["value"]))
+            doc = outer.get("DATA__")
+            doc = brute.parse_object(doc) if isinstance(doc, str) else doc
+        except brute.Bad:
+            continue
+        if isinstance(doc, dict) and doc.get("ORDER_ID") is not None:
+            place = (r["timestamp"], r["partition"], r["offset"], r["topic"])
+            order = brute.field_text(doc["ORDER_ID"])
+            if order not in latest or place > latest[order][0]:
+                latest[order] = place, brute.field_text(outer.get("OPERATION_TYPE__")) == "D", {k: v for k, v in doc.items() if v is not None}
+    want = {order: (topic, partition, offset, deleted, None if deleted else doc) for order, ((_, partition, offset, topic), deleted, doc) in latest.items()}
+
+    def members(text):
+        return None if text is None else {k: v for k, v in json.loads(text).items() if v is not None}
+
+    def drain(folder, checkpoint):
+        jobs.await_drained(jobs.start_order_index(read_log_stream(spark, folder, 1), f"{scratch}/index", f"{scratch}/{checkpoint}",
+                                                  f"{scratch}/bulk", f"{scratch}/rejects", trigger="availableNow"))
+        return {r.order_id: (r.topic, r.partition, r.offset, r.deleted, members(r.doc)) for r in jobs.order_index_rows(spark, f"{scratch}/index").collect()}
+
+    data, folder = pq.read_table(f"{tables}/op_log.parquet"), f"{scratch}/log"
+    half = data.num_rows // 2
+    os.makedirs(folder)
+    pq.write_table(data.slice(half), f"{folder}/a.parquet")
+    drain(folder, "ckpt")
+    pq.write_table(data.slice(0, half), f"{folder}/b.parquet")
+    assert drain(folder, "ckpt") == want
+    assert drain(folder, "again") == want
+    index = {}
+    for version in sorted(os.listdir(f"{scratch}/bulk")):
+        for part in sorted(f for f in os.listdir(f"{scratch}/bulk/{version}") if f.startswith("part")):
+            lines = iter(open(f"{scratch}/bulk/{version}/{part}", encoding="utf-8").read().split("\n")[:-1])
+            for line in lines:
+                (action, target), = json.loads(line).items()
+                index[target["_id"]] = members(next(lines)) if action == "index" else None
+    assert index == {order: doc for order, (_, _, _, _, doc) in want.items()}
