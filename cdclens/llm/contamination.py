@@ -233,6 +233,10 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents without any benchmark item, each row as it was."""
-    found = leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id").distinct()
+    """The documents without any benchmark item of eight or more words, each row as it was.
+
+    Shorter items ("Yes.") turn up in any text, so they are no reason to drop one.
+    """
+    found = leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    found = found.where(F.col("last_word") - F.col("first_word") + F.col("edits") >= LEAST_WORDS).select("doc_id").distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")

@@ -79,3 +79,10 @@ def test_only_documents_with_items_go(spark, tmp_path):
     kept = contamination.without_leaks(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(["(2, 'clean')", "(2, 'clean')", "(None, None)", "(3, '')"])
+
+
+def test_short_items_drop_no_document(spark, scratch):
+    item = "one two three four five six seven eight"
+    spark.createDataFrame([(1, "Yes."), (2, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "oh yes indeed"), (2, f"so {item} it is"), (3, None), (None, "yes")], "doc_id long, text string")
+    assert sorted([r.doc_id for r in contamination.without_leaks(spark, docs, scratch).collect()], key=str) == [1, 3, None]
