@@ -1,41 +1,58 @@
-"""Removal of passages that repeat across documents, by winnowing over words.
+"""Removal of passages that repeat across documents, by winnowing over short lines.
 
-Of every few neighbouring words, the one with the least hash is chosen, and the
-run of words from there on is a fingerprint.  The choice depends on nothing but
-these words, so a passage has the same fingerprints wherever it was pasted.
-Places with the same fingerprint are joined with the first of them, those that
-follow each other are put together and extended to both sides word by word, and
-what has an earlier copy is deleted if it is long enough.
+Texts are cut into lines of about three words at places that the words decide: a
+line starts where a word's hash is less than those of both neighbours, and at a
+word that is said again.  Equal passages thus have equal lines, wherever they were
+pasted.  Of every few neighbouring lines, the one with the least hash is chosen,
+and the run of words from there on is a fingerprint.  Places with the same
+fingerprint are joined with the first of them, those that follow each other are
+put together and extended to both sides word by word, and what has an earlier copy
+is deleted if it is long enough.
 
 All steps are Spark's own operations on columns.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdclens.llm.texts import read_documents, saved
 
-WORD_START = r"(?<=\s)(?=\S)|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u3001\u3002\uFF01\uFF0C\uFF1A\uFF1B\uFF1F])(?=\S)"
-"""Words begin after white space and, in scripts that have none, after each character."""
 BLANKS = " \t\r\n\f\v"
+UNSPACED = r"[\u2E80-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u3001\u3002\uFF01\uFF0C\uFF1A\uFF1B\uFF1F]]"
+"""Scripts without spaces between words, where each character counts as a word; the range tells most others at once."""
 LEAST_WORDS = 30
 """Words of a repeated passage that is deleted."""
 RUN = 16
-"""Words that a fingerprint covers: not fewer than WINDOW, so that the fingerprints of a passage leave no gap."""
-WINDOW = 11
-"""Neighbouring words of which one begins a fingerprint: RUN + WINDOW - 1 equal words always have one in common."""
+"""Words that a fingerprint covers."""
+WINDOW = 4
+"""Neighbouring lines of which one begins a fingerprint.
+
+Equal passages have one in common if WINDOW lines start in them before the last RUN words.
+Lines of twice the usual length are rare, so 50 words have plenty and 30 mostly have enough.
+"""
 
 _PLACE = (1 << 31) - 1
 
 
-def _words(text: Column) -> Column:
-    return F.split(text, WORD_START, -1)
+def _unspaced(text: Column) -> Column:
+    return (F.octet_length(text) > F.length(text)) & text.rlike(UNSPACED)
+
+
+def _pieces(text: Column) -> Column:
+    """Words with the blank behind each; two blanks in a row have an empty word between them."""
+    blank = r"[ \t\r\n\f\x0B]"
+    return F.when(_unspaced(text), F.split(text, f"(?<={blank}|{UNSPACED})", -1)).otherwise(F.split(text, f"(?<={blank})", -1))
 
 
 def _hashes(text: Column) -> Column:
-    return F.transform(_words(text), lambda x: F.xxhash64(F.btrim(x, F.lit(BLANKS))))
+    """Hashes of the same words without blanks, by way of a plain split where that will do."""
+    spaced = reduce(lambda t, blank: F.replace(t, F.lit(blank), F.lit(" ")), BLANKS[1:], text)
+    unspaced = F.transform(_pieces(text), lambda w: F.hash(F.btrim(w, F.lit(BLANKS))))
+    return F.when(_unspaced(text), unspaced).otherwise(F.transform(F.split(spaced, " ", -1), lambda w: F.hash(w)))
 
 
 def _with(frame: DataFrame, name: str, column: Column) -> DataFrame:
@@ -48,10 +65,22 @@ def _with(frame: DataFrame, name: str, column: Column) -> DataFrame:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprints of each text: hash and number of the first word."""
-    rows = _with(docs, "words", _hashes(F.col("text"))).select("doc_id", "row", "words").where(F.size("words") >= RUN)
-    begins = F.slice("words", F.lit(1), F.size("words") - (RUN - 1))
-    rows = _with(rows, "least1", F.transform(begins, lambda x, i: F.shiftleft(x.bitwiseAND(0xFFFFFFFF), 31) + i))
+    """Fingerprints of each text: hash and number of the first word.
+
+    ``back`` is set where the fingerprint before is the same, as in text that
+    goes round in circles: so many words earlier stands the same.
+    """
+
+    def place(x: Column) -> Column:
+        return x.bitwiseAND(_PLACE).cast("int")
+
+    def starts_line(x: Column, i: Column) -> Column:
+        before = F.get("hashes", i - 1)
+        return ((x < before) & (x <= F.get("hashes", i + 1))) | (x == before)
+
+    rows = _with(docs, "hashes", _hashes(F.col("text"))).select("doc_id", "row", "hashes").where(F.size("hashes") >= RUN)
+    starts = F.transform(F.slice("hashes", F.lit(1), F.size("hashes") - (RUN - 1)), lambda x, i: F.when(starts_line(x, i), F.shiftleft(x.cast("long"), 31) + i))
+    rows = _with(rows, "least1", F.filter(starts, lambda x: x.isNotNull()))
     size = 1
     while size < WINDOW:
         step, own = min(size, WINDOW - size), f"least{size}"
@@ -59,77 +88,92 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         rows = _with(rows, f"least{size}", F.transform(own, lambda x, i: F.least(x, F.get(own, i + step)))).drop(own)
     rows = _with(rows, "least", F.slice(f"least{size}", F.lit(1), F.greatest(F.lit(1), F.size(f"least{size}") - (WINDOW - 1))))
     chosen = F.filter("least", lambda x, i: (i == 0) | (x != F.get("least", i - 1)))
-    places = F.transform(chosen, lambda x: x.bitwiseAND(_PLACE).cast("int"))
-    return rows.select("doc_id", "row", F.inline(F.transform(places, lambda at: F.struct(F.xxhash64(F.slice("words", at + 1, RUN)).alias("print"), at.alias("word")))))
-
-
-def _edges(docs: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The hashes of the words next to both sides of each stretch (row, start, end), the nearest first."""
-    wanted = stretches.distinct().groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
-    rows = _with(docs.select("row", "text").join(wanted, "row"), "words", _hashes(F.col("text")))
-    side = F.sequence(F.lit(0), F.lit(WINDOW - 2))
-    beside = F.transform("wanted", lambda r: F.struct(
-        r["start"].alias("start"), r["end"].alias("end"),
-        F.transform(side, lambda i: F.get("words", r["start"] - 1 - i)).alias("before"), F.transform(side, lambda i: F.get("words", r["end"] + i)).alias("after"),
+    prints = F.transform(chosen, lambda x: F.struct(F.xxhash64(F.slice("hashes", place(x) + 1, RUN)).alias("print"), place(x).alias("word")))
+    rows = _with(rows, "prints", prints).select("doc_id", "row", "prints")
+    before = F.transform("prints", lambda x, i: F.struct(
+        x["print"].alias("print"), x["word"].alias("word"),
+        F.when(F.get("prints", i - 1)["print"] == x["print"], x["word"] - F.get("prints", i - 1)["word"]).alias("back"),
     ))
-    return rows.select("row", F.inline(beside)).distinct()
+    return rows.select("doc_id", "row", F.inline(before))
+
+
+def _beside(start: Column, end: Column) -> tuple[Column, Column]:
+    """Hashes of the words next to both sides of a stretch of ``hashes``, the nearest first."""
+    side = F.sequence(F.lit(0), F.lit(LEAST_WORDS - 1))
+    return F.transform(side, lambda i: F.get("hashes", start - 1 - i)), F.transform(side, lambda i: F.get("hashes", end + i))
 
 
-def _shared(own: str, other: str) -> Column:
+def _shared(own: Column, other: Column) -> Column:
     """How many words next to two stretches are the same, from the nearest on."""
-    differ = F.transform(F.arrays_zip(F.col(own).alias("a"), F.col(other).alias("b")), lambda p: ~F.coalesce(p["a"] == p["b"], F.lit(False)))
-    place = F.array_position(differ, True)
-    return F.when(place > 0, place - 1).otherwise(F.size(own)).cast("int")
+    place = F.array_position(F.zip_with(own, other, lambda a, b: F.coalesce(a != b, F.lit(True))), True)
+    return F.when(place > 0, place - 1).otherwise(LEAST_WORDS).cast("int")
 
 
-def repeated_words(docs: DataFrame) -> DataFrame:
-    """Stretches of words that occur earlier, by row: in a document with a smaller doc_id, or before in the same one."""
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of words that occur earlier, by row, each with the words on both sides of the earlier place.
+
+    Earlier is in a document with a smaller doc_id, or before in the same one.
+    """
     prints = saved(fingerprints(docs), "fingerprints")
-    repeated = prints.groupBy("print").agg(F.count("*").alias("places")).where("places > 1").select("print")
-    prints = saved(prints.join(repeated, "print"), "repeated_fingerprints")
-    firsts = prints.groupBy("print").agg(F.min(F.struct("doc_id", "row", "word")).alias("first"))
-    later = prints.join(firsts, "print").where(~(F.col("row").eqNullSafe(F.col("first.row")) & (F.col("word") == F.col("first.word"))))
-    later = later.select("row", "word", F.col("first.row").alias("first_row"), (F.col("word") - F.col("first.word")).alias("shift")).distinct()
+    heads = prints.where("back is null")
+    several = heads.groupBy("print").agg(F.count("*").alias("places")).where("places > 1").select("print")
+    heads = saved(heads.join(saved(several, "repeated_fingerprints"), "print").drop("back"), "repeated_places")
+    firsts = saved(heads.groupBy("print").agg(F.min(F.struct("doc_id", "row", "word")).alias("first")), "first_places")
+    later = heads.join(firsts, "print").where("row != first.row or word != first.word")
+    later = later.select("row", "word", F.col("first.row").alias("first_row"), (F.col("word") - F.col("first.word")).alias("shift"))
+    circles = prints.where("back is not null").select("row", "word", F.col("row").alias("first_row"), F.col("back").alias("shift"))
 
     alike = ["row", "first_row", "shift"]
     in_order = Window.partitionBy(*alike).orderBy("word")
     gap = F.coalesce(F.col("word") > F.lag("word").over(in_order) + RUN, F.lit(True)).cast("int")
-    joined = later.withColumn("gap", gap).withColumn("run", F.sum("gap").over(in_order)).groupBy(*alike, "run").agg(F.min("word").alias("start"), (F.max("word") + RUN).alias("end"))
-    joined = saved(joined.select("row", "start", "end", "first_row", (F.col("start") - F.col("shift")).alias("first_start"), (F.col("end") - F.col("shift")).alias("first_end")), "repeated_stretches")
+    joined = later.union(circles).distinct().withColumn("gap", gap).withColumn("run", F.sum("gap").over(in_order))
+    joined = joined.groupBy(*alike, "run").agg(F.min("word").alias("start"), (F.max("word") + RUN).alias("end"))
+    earlier = [(F.col(c) - F.col("shift")).alias(f"first_{c}") for c in ("start", "end")]
+    joined = saved(joined.select("row", "start", "end", "first_row", *earlier), "repeated_stretches")
 
-    edges = saved(_edges(docs, joined.select("row", "start", "end").union(joined.select("first_row", "first_start", "first_end"))), "edges")
-    theirs = edges.toDF("first_row", "first_start", "first_end", "first_before", "first_after")
-    both = joined.join(edges, ["row", "start", "end"]).join(theirs, ["first_row", "first_start", "first_end"])
-    stretches = both.select("row", (F.col("start") - _shared("before", "first_before")).alias("start"), (F.col("end") + _shared("after", "first_after")).alias("end"))
+    wanted = joined.select("first_row", "first_start", "first_end").distinct().groupBy("first_row").agg(F.collect_list(F.struct("first_start", "first_end")).alias("wanted"))
+    rows = docs.select(F.col("row").alias("first_row"), "text").join(wanted, "first_row").dropDuplicates(["first_row"])
+    rows = _with(rows, "hashes", _hashes(F.col("text")))
 
-    in_order = Window.partitionBy("row").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = stretches.distinct().withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(in_order))
-    return runs.groupBy("row", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    def sides(at: Column) -> Column:
+        before, after = _beside(at["first_start"], at["first_end"])
+        return F.struct(at["first_start"].alias("first_start"), at["first_end"].alias("first_end"), before.alias("before"), after.alias("after"))
+
+    edges = saved(rows.select("first_row", F.inline(F.transform("wanted", sides))), "edges")
+    return joined.join(edges, ["first_row", "first_start", "first_end"]).groupBy("row").agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("stretches"))
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The rows with later copies of repeated passages deleted from their texts, and ``removed_words``.
 
-    The first copy stays: that of the smallest doc_id, and there the first.
-    Other columns and null texts stay as they are; a text that is all copy
-    becomes empty.  Rows that repeat doc_id and text count as one document.
+    A passage counts if it has ``least_words`` equal words in a row (up to
+    LEAST_WORDS); shorter ones stay, also where they stand side by side.  The
+    first copy stays: that of the smallest doc_id, and there the first.  Other
+    columns and null texts stay as they are; a text that is all copy becomes
+    empty.  Rows that repeat doc_id and text count as one document.
     """
     removed = "removed_words"
     own = [c for c in docs.columns if c != removed]
-    row = F.xxhash64("doc_id", "text")
-    runs = repeated_words(docs.where("text is not null").select("doc_id", "text", row.alias("row")))
-    runs = runs.select(F.col("row").alias("_row"), F.col("runs").alias("_runs"))
+    kept_as = {c: f"own_{i}" for i, c in enumerate(own) if c != "text"}  # so that no column's name can clash with those used here
+    rows = docs.select(*(F.col(c).alias(name) for c, name in kept_as.items()), "text", F.xxhash64("doc_id", "text").alias("row"))
+    texts = rows.where("text is not null").select(F.col(kept_as["doc_id"]).alias("doc_id"), "text", "row")
+    stretches = saved(repeated_stretches(texts), "stretches_by_row")
+
+    def extended(at: Column) -> Column:
+        before, after = _beside(at["start"], at["end"])
+        return F.struct((at["start"] - _shared(before, at["before"])).alias("start"), (at["end"] + _shared(after, at["after"])).alias("end"))
 
     def count(words: Column) -> Column:
         return F.size(F.filter(words, lambda w: F.btrim(w, F.lit(BLANKS)) != ""))
 
-    found = _with(docs.select(*own).join(runs, row == F.col("_row"), "left"), "_long", F.filter("_runs", lambda r: r["end"] - r["start"] >= least_words))
-    found = _with(found, "_words", F.when(F.size("_long") > 0, _words(F.col("text"))))
-    found = _with(found, "_kept", F.when(F.col("_words").isNotNull(), F.filter("_words", lambda _, i: ~F.exists("_long", lambda r: (i >= r["start"]) & (i < r["end"])))))
-    found = _with(found, removed, F.when(F.col("_kept").isNotNull(), count(F.col("_words")) - count(F.col("_kept"))).otherwise(0).cast("long"))
-    text = F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "")).otherwise(F.col("text"))
-    return found.select(*(text.alias(c) if c == "text" else F.col(c) for c in own), removed)
+    found = rows.join(stretches, "row", "left")
+    found = _with(found, "hashes", F.when(F.col("stretches").isNotNull(), _hashes(F.col("text"))))
+    found = _with(found, "repeats", F.array_distinct(F.filter(F.transform("stretches", extended), lambda r: r["end"] - r["start"] >= least_words))).drop("hashes", "stretches")
+    found = _with(found, "words", F.when(F.size("repeats") > 0, _pieces(F.col("text"))))
+    found = _with(found, "kept", F.when(F.col("words").isNotNull(), F.filter("words", lambda _, i: ~F.exists("repeats", lambda r: (i >= r["start"]) & (i < r["end"])))))
+    found = _with(found, removed, F.when(F.col("kept").isNotNull(), count(F.col("words")) - count(F.col("kept"))).otherwise(0).cast("long"))
+    text = F.when(F.col("kept").isNotNull(), F.array_join("kept", "")).otherwise(F.col("text"))
+    return found.select(*(text.alias(c) if c == "text" else F.col(kept_as[c]).alias(c) for c in own), removed)
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

@@ -76,3 +76,49 @@ def test_first_copies_stay_in_all_documents(spark, tables):
     assert all(r.text == r.old for r in both if not r.removed_words)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_short_neighbours_stay_and_names_may_clash(spark):
+    """Each of two short passages has an earlier copy in another document, but no copy is long; all texts are made up."""
+    rng = random.Random(12)
+
+    def clause(words: int) -> str:
+        return " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(3, 9))) for _ in range(words))
+
+    one, two, long = clause(28), clause(28), clause(400)
+    rows = [(1, f"{clause(40)} {one} {clause(40)}"), (2, f"{clause(40)} {two} {clause(40)}"), (3, f"{clause(9)} {one} {two} {clause(9)}"), (4, long), (5, long + " " + "spam " * 3000)]
+    docs = spark.createDataFrame([(i, t, i, str(i), -i) for i, t in rows], "doc_id long, text string, row int, hashes string, own_0 int")
+    found = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
+    assert all(found[i].text == t and found[i].removed_words == 0 for i, t in rows[:4])
+    assert 3360 <= found[5].removed_words < 3400 and not set(found[5].text.split()) - {"spam"}
+    assert all((r.row, r.hashes, r.own_0) == (i, str(i), -i) for i, r in found.items())
+
+
+def brute_force(texts: dict[int, str], least: int) -> dict[int, set[int]]:
+    """Numbers of the words in runs of ``least`` words that also stand in an earlier document."""
+    seen, found = set(), {}
+    for i in sorted(texts):
+        words = texts[i].split(" ")
+        runs = [tuple(words[k : k + least]) for k in range(len(words) - least + 1)]
+        found[i] = {k + j for k, run in enumerate(runs) if run in seen for j in range(least)}
+        seen |= set(runs)
+    return found
+
+
+def test_same_as_brute_force(spark):
+    """Passages of 50 to 90 made-up words pasted anywhere are deleted to the word, and nothing else is."""
+    rng = random.Random(21)
+
+    def clause(words: int) -> str:
+        return " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(4, 9))) for _ in range(words))
+
+    passages = [clause(rng.randrange(50, 90)) for _ in range(40)]
+    texts = {i: " ".join([clause(rng.randrange(1, 60)), rng.choice(passages), clause(rng.randrange(1, 60)), rng.choice(passages[:5]), clause(3)]) for i in range(150)}
+    first = {}
+    for i in list(texts):  # a passage twice in one document is another test's matter
+        texts[i] = texts[i] if all(texts[i].count(p) < 2 for p in passages) else clause(20)
+        first[i] = texts[i].split(" ")
+    inside = brute_force(texts, repeats.LEAST_WORDS)
+    found = repeats.without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    for r in found:
+        assert r.text.split() == [w for k, w in enumerate(first[r.doc_id]) if k not in inside[r.doc_id]]
