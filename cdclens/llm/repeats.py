@@ -109,6 +109,16 @@ def _shared(own: Column, other: Column) -> Column:
     return F.when(place > 0, place - 1).otherwise(LEAST_WORDS).cast("int")
 
 
+def _merged(stretches: Column) -> Column:
+    """The same words in stretches that do not overlap, so that few are left to look through for each word."""
+    def add(done: Column, new: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], new["end"]).alias("end"))
+        return F.when(new["start"] <= last["end"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(new)))
+
+    return F.aggregate(F.array_sort(stretches), F.array().cast("array<struct<start: int, end: int>>"), add)
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """Stretches of words that occur earlier, by row, each with the words on both sides of the earlier place.
 
@@ -168,7 +178,7 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
 
     found = rows.join(stretches, "row", "left")
     found = _with(found, "hashes", F.when(F.col("stretches").isNotNull(), _hashes(F.col("text"))))
-    found = _with(found, "repeats", F.array_distinct(F.filter(F.transform("stretches", extended), lambda r: r["end"] - r["start"] >= least_words))).drop("hashes", "stretches")
+    found = _with(found, "repeats", _merged(F.array_distinct(F.filter(F.transform("stretches", extended), lambda r: r["end"] - r["start"] >= least_words)))).drop("hashes", "stretches")
     found = _with(found, "words", F.when(F.size("repeats") > 0, _pieces(F.col("text"))))
     found = _with(found, "kept", F.when(F.col("words").isNotNull(), F.filter("words", lambda _, i: ~F.exists("repeats", lambda r: (i >= r["start"]) & (i < r["end"])))))
     found = _with(found, removed, F.when(F.col("kept").isNotNull(), count(F.col("words")) - count(F.col("kept"))).otherwise(0).cast("long"))
