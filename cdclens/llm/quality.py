@@ -26,6 +26,8 @@ FILTERS = 32
 HALF_CHUNK = 64
 """Filter positions in half a chunk: a chunk is 256 bytes and starts 128 after the one before."""
 UNITS = 32
+BLOCK = 1024
+"""Half chunks that are scored at once, so that memory does not grow with a text."""
 SAMPLE_DOCUMENTS = 2000
 """Labelled documents to learn from at most: those with the smallest hashes of their ids."""
 PASSES = 6
@@ -69,6 +71,17 @@ class Network:
         self.pooled = np.maximum(answers[self.best, np.arange(UNITS)], 0)
         return float(self.pooled @ output[:-1, 0] + output[-1, 0])
 
+    def score(self, data: np.ndarray) -> float:
+        """The same as ``logit``, block by block: only the largest answers so far are kept."""
+        _, units, output = self.weights
+        count = max(1, -(-max(len(data) - WIDTH, 0) // STRIDE) + 1)
+        best = np.zeros(UNITS, np.float32)
+        for start in range(0, max(1, count - HALF_CHUNK), BLOCK * HALF_CHUNK):
+            end = start + (BLOCK + 1) * HALF_CHUNK  # the last chunk needs the half after the block
+            means = self.chunks(data[start * STRIDE : (end - 1) * STRIDE + WIDTH])
+            best = np.maximum(best, (means @ units[:-1] + units[-1]).max(0))
+        return float(best @ output[:-1, 0] + output[-1, 0])
+
     def backward(self, error: float) -> list[np.ndarray]:
         filters, units, output = self.weights
         to_output = np.append(self.pooled, 1)[:, None] * error
@@ -114,7 +127,7 @@ def _score(weights: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], It
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(weights)
         for part in slices(batches):
-            logits = [network.logit(part.data[a:b]) for a, b in zip(part.bounds[:-1], part.bounds[1:], strict=True)]
+            logits = [network.score(part.data[a:b]) for a, b in zip(part.bounds[:-1], part.bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.ids, pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))), pa.float64())], names=["doc_id", "score"])
 
     return score
