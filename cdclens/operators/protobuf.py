@@ -147,20 +147,23 @@ def _classes(strict: bool = True) -> dict:
             for name in MESSAGES}
 
 
-def _reject_reason(strict_msg, loose_msg, data: bytes | None) -> str | None:
-    """Parse ``data`` into ``strict_msg``; the reason it fails, if it does."""
+def _parse(strict: type, loose: type, data: bytes | None) -> tuple:
+    """Parse ``data`` into a new message: (reject reason or None, message or None).
+
+    A message keeps the memory of all that was ever parsed into it, so none is
+    used twice.
+    """
     if data is None:
-        return NULL_PAYLOAD
+        return NULL_PAYLOAD, None
     try:
-        strict_msg.ParseFromString(data)
-        return None
+        return None, strict.FromString(data)
     except Exception:
         pass
     try:
-        loose_msg.ParseFromString(data)
-        return INVALID_UTF8
+        loose.FromString(data)
+        return INVALID_UTF8, None
     except Exception:
-        return MALFORMED
+        return MALFORMED, None
 
 
 class _Columns:
@@ -200,9 +203,7 @@ def decode_one(message: str, data: bytes | None, classes: tuple[dict, dict] | No
     """Decode one payload: (reject_reason or None, parsed message or None).
     ``classes`` is a (strict, loose) pair from ``_classes``, built if absent."""
     strict, loose = classes or (_classes(True), _classes(False))
-    msg = strict[message]()
-    reason = _reject_reason(msg, loose[message](), data)
-    return reason, (msg if reason is None else None)
+    return _parse(strict[message], loose[message], data)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], message: str, source: str,
@@ -213,14 +214,13 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], message: str, source: str
     # One getter call reads every wanted scalar of a record as a tuple.
     read_scalars = operator.attrgetter(*[n for n, _ in scalars]) if scalars else None
     single = len(scalars) == 1
-    msg = _classes(True)[message]()
-    loose = _classes(False)[message]()
+    strict, loose = _classes(True)[message], _classes(False)[message]
     for batch in batches:
         reasons = []
         rows = []
         columns = {n: _Columns() for n in lists}
         for data in batch.column(source).to_pylist():
-            reason = _reject_reason(msg, loose, data)
+            reason, msg = _parse(strict, loose, data)
             reasons.append(reason)
             if reason is None:
                 if read_scalars is not None:
