@@ -123,7 +123,8 @@ def near_words(counted: DataFrame) -> DataFrame:
     same = (F.col("a.role") == _SAME) & (F.col("b.role") == _SAME) & (F.col("a.word") < F.col("b.word"))
     longer = (F.col("a.role") == _LONGER) & (F.col("b.role") == _SHORTER)
     near = F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1
-    pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (same | longer) & near)
+    # Each word has 23 signatures, so a list of words that is small enough to broadcast makes a table that is not.
+    pairs = a.join(b.hint("merge"), (F.col("a.signature") == F.col("b.signature")) & (same | longer) & near)
     directions = F.array(F.struct(F.col("a.word").alias("word"), F.col("b.word").alias("other"), F.col("b.n").alias("other_n")),
                          F.struct(F.col("b.word").alias("word"), F.col("a.word").alias("other"), F.col("a.n").alias("other_n")))
     return pairs.select(F.inline(directions)).distinct()

@@ -61,3 +61,11 @@ def test_long_texts_in_pieces(monkeypatch):
 def test_all_documents(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     assert sorted(map(tuple, spelling.spelling_variants(docs).collect()), key=str) == variants([r.text for r in docs.select("text").collect()])
+
+
+def test_signatures_are_not_broadcast(spark, scratch, capsys):
+    spark.createDataFrame([("abcdef", 5), ("abcdeg", 30)], "word string, n long").write.parquet(f"{scratch}/words")
+    near = spelling.near_words(spark.read.parquet(f"{scratch}/words"))
+    near.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert sorted(map(tuple, near.collect())) == [("abcdef", "abcdeg", 30), ("abcdeg", "abcdef", 5)]
