@@ -30,8 +30,6 @@ LEAST_PLACES = 3
 LEAST_PAIR_PLACES = 6
 """Different words that a word or a pair must follow in toxic documents to count.  Copies of a document bring no new
 ones, and there are so many pairs that some are found in a few toxic documents only by chance."""
-LEAST_SHARE = 1e-4
-"""The same as a share of the toxic documents, which bounds the list of expressions on large corpora."""
 DISCOUNT = 1.5
 """Documents taken off each count: what one or two documents of a class hold says little about the class."""
 PASSAGES = (1, 2, 4, 8)
@@ -266,9 +264,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Models:
     part = F.pmod(F.xxhash64("doc_id"), F.lit(5))
     learned, rest = labelled.where(part != 0), labelled.where(part == 0)
     toxic = learned.where("toxic = 1")
-    least = int(np.ceil(LEAST_SHARE * toxic.count()))
     held = toxic.mapInArrow(_expressions, "key long, word long, before long, follows long").distinct().groupBy("key", "word", "before").count()
-    held = held.where(F.col("count") >= F.when(F.col("before") == 0, max(least, LEAST_PLACES)).otherwise(max(least, LEAST_PAIR_PLACES)))
+    held = held.where(F.col("count") >= F.when(F.col("before") == 0, LEAST_PLACES).otherwise(LEAST_PAIR_PLACES))
     rows = held.select("key", "word", "before").toArrow()
     keys, word, before = (rows[c].to_numpy().view(np.uint64) for c in ("key", "word", "before"))
     keys, order = np.unique(keys, return_index=True)
