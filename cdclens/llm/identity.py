@@ -1,9 +1,10 @@
 """Exact duplicates by naming: equal texts, and only they, end up with the same number.
 
-A text is cut into blocks of a fixed size.  The distinct blocks are sorted and
-numbered, then the distinct pairs of neighbouring numbers are, and so on, until
-each document is one number.  Numbers stand for the texts themselves, not for
-hashes of them, so no two different texts can be taken for copies.
+A text is cut into blocks of a fixed size.  The distinct blocks are numbered,
+then the distinct pairs of neighbouring numbers are, and so on, until each
+document is one number.  Numbers are hashes, and the texts themselves are looked
+at to make sure that no two different ones got the same, so none can be taken
+for copies.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdclens.llm.texts import id_and_text, read_documents, saved
@@ -40,14 +42,22 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["row", "place", "last", "doc_id", "text_sha256", "content"])
 
 
-def _named(parts: DataFrame, *by: str) -> DataFrame:
-    """Number the distinct values of some columns in sorted order, and give every row its number instead of them.
+def _number(seed: int, *by: str) -> Column:
+    return F.xxhash64(F.lit(seed), *by)
 
-    Tasks leave out their own repetitions before values are gathered, and a
-    value that many rows share is split when it is joined back.
+
+def _named(parts: DataFrame, job: str, *by: str) -> DataFrame:
+    """Give every row a number instead of some columns, the same one where they are equal and only there.
+
+    All distinct values are compared with those of the same number; should two
+    differ, everything is numbered anew.  Tasks leave out their own repetitions
+    first, so a value that many rows share is no burden to the task that gets it.
     """
-    values = parts.select(*by).distinct().sortWithinPartitions(*by).withColumn("name", F.monotonically_increasing_id())
-    return parts.join(values, [*by]).drop(*by)
+    for seed in count():
+        numbered = parts.withColumn("name", _number(seed, *by))
+        clashes = numbered.select("name", *by).distinct().groupBy("name").agg(F.count("*").alias("values")).where("values > 1")
+        if saved(clashes, "name_clashes").isEmpty():
+            return saved(numbered.drop(*by), job)
 
 
 def text_names(docs: DataFrame) -> DataFrame:
@@ -57,7 +67,7 @@ def text_names(docs: DataFrame) -> DataFrame:
     """
     rows = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
     schema = f"row long, place int, last int, doc_id {dict(docs.dtypes)['doc_id']}, text_sha256 string, content binary"
-    first = parts = saved(_named(rows.mapInArrow(_blocks, schema), "content"), "block_names")
+    first = parts = _named(rows.mapInArrow(_blocks, schema), "block_names", "content")
     longest = first.agg(F.max("last")).first()[0] or 0
     done = []
     for level in range(longest.bit_length() + 1):
@@ -66,9 +76,9 @@ def text_names(docs: DataFrame) -> DataFrame:
             half = (F.col("place") / 2).cast("int")
             sides = [F.max(F.when(F.col("place") % 2 == k, F.col("name"))) for k in (0, 1)]
             pairs = parts.where("last > 0").groupBy("row", half.alias("place")).agg(
-                F.first((F.col("last") / 2).cast("int")).alias("last"), sides[0].alias("left"), F.coalesce(sides[1], F.lit(-1)).alias("right")
+                F.first((F.col("last") / 2).cast("int")).alias("last"), sides[0].alias("left"), sides[1].alias("right")
             )
-            parts = saved(_named(pairs, "left", "right"), "pair_names")
+            parts = _named(pairs, "pair_names", "left", "right")
     return first.where("place = 0").select("row", "doc_id", "text_sha256").join(reduce(DataFrame.union, done), "row").drop("row")
 
 

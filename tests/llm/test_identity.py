@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from cdclens.llm import identity
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
@@ -32,6 +35,28 @@ def test_lengths_around_blocks_and_odd_rows(spark, monkeypatch):
     assert identity.exact_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_are_not_gathered_by_their_text(spark, monkeypatch):
+    plans, save = [], identity.saved
+
+    def saved(frame, job):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return save(frame, job)
+
+    monkeypatch.setattr(identity, "saved", saved)
+    rows = [(d, "Same " * 2000) for d in range(300)]
+    found = identity.exact_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect()), key=str) == expected(rows)
+    assert plans and not [p for p in plans if re.search(r"Join .*content#", p)]
+
+
+def test_different_texts_with_one_number_are_told_apart(spark, monkeypatch):
+    number = identity._number
+    monkeypatch.setattr(identity, "_number", lambda seed, *by: number(seed, *by) if seed else F.lit(7).cast("long"))
+    rows = [(1, "a"), (2, "b"), (3, "A"), (4, "x" * 9000), (5, "x" * 8999), (6, "X" * 9000)]
+    found = identity.exact_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect()), key=str) == expected(rows)
+
+
 def test_all_documents(spark, tables):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
     assert sorted(map(tuple, identity.document_copies(spark, tables).collect()), key=str) == expected(rows)
