@@ -122,9 +122,9 @@ def _shared_only(entries: DataFrame) -> DataFrame:
     """
     bit = F.shiftrightunsigned("shingle", 64 - FILTER_BITS) + 1  # bitmaps count from 1
     shared = entries.groupBy("shingle").agg(F.count("*").alias("entries")).where("entries > 1")
-    marked = shared.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    marked = shared.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for row in marked:
+    for row in saved(marked, "shared_shingles").collect():
         bitmap[(row.part - 1) * 4096 : row.part * 4096] = np.frombuffer(row.bits, np.uint8)
 
     def marked_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,26 +136,36 @@ def _shared_only(entries: DataFrame) -> DataFrame:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs (a, b) whose texts have similar sets."""
+    """For pairs (a, b) of texts, the size of each one's set and of the intersection."""
     for batch in batches:
         at = 0
         for part in slices(iter([batch.select(["a", "a_text"])])):
             pairs = batch.slice(at, len(part.ids))
             at += len(part.ids)
             theirs = (s for other in slices(iter([pairs.select(["b", "b_text"])])) for s in _sets(other))
-            similar = []
-            for a, b in zip(_sets(part), theirs, strict=True):
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                similar.append(100 * common >= LEAST_PERCENT * (len(a) + len(b) - common))
-            yield pairs.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            sizes = [(len(a), len(b), len(np.intersect1d(a, b, assume_unique=True))) for a, b in zip(_sets(part), theirs, strict=True)]
+            yield pa.RecordBatch.from_arrays([pairs.column("a"), pairs.column("b"), *(pa.array(x, pa.int32()) for x in zip(*sizes, strict=True))], names=["a", "b", "a_size", "b_size", "common"])
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar; texts take less room on their way there than sets would."""
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) with a_size, b_size and common; texts take less room on their way there than sets would."""
     both = pairs.select("a", "b")
     for side in ("a", "b"):
         both = both.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text")), side)
-    return both.mapInArrow(_compare, "a long, b long")
+    return both.mapInArrow(_compare, "a long, b long, a_size int, b_size int, common int")
+
+
+def _similar(compared: DataFrame) -> DataFrame:
+    return compared.where(f"{100 + LEAST_PERCENT} * cast(common as long) >= {LEAST_PERCENT} * (cast(a_size as long) + b_size)").select("a", "b")
+
+
+def _views(compared: DataFrame) -> DataFrame:
+    """For each node compared with a hub, the hub and how many shingles they share; of several hubs, the one most nodes met."""
+    own = compared.select(F.col("b").alias("node"), F.col("b").alias("hub"), F.col("b_size").alias("inside")).distinct()
+    views = compared.select(F.col("a").alias("node"), F.col("b").alias("hub"), F.col("common").alias("inside")).union(own)
+    met = views.groupBy("hub").agg(F.count("*").alias("nodes"))
+    best = views.join(met, "hub").groupBy("node").agg(F.max(F.struct("nodes", "hub", "inside")).alias("best"))
+    return best.select("node", "best.hub", "best.inside")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -209,16 +219,29 @@ def _may_be_similar(a: str, b: str) -> Column:
     return (100 * F.least(size, other).cast("long") >= LEAST_PERCENT * F.greatest(size, other)) & ((100 + LEAST_PERCENT) * F.least(f"{a}most", f"{b}most").cast("long") >= LEAST_PERCENT * total)
 
 
-def _between(entries: DataFrame) -> DataFrame:
+def _too_far_apart() -> Column:
+    """Whether what two nodes share with the same hub rules out that they are similar.
+
+    Within the hub's set they have no more in common than the lesser of their
+    shares in it, and outside of it no more than the lesser of their rests.
+    """
+    inside = F.least("a_inside", "inside")
+    outside = F.least(F.col("a_size") - F.col("a_inside"), F.col("size") - F.col("inside"))
+    total = F.col("a_size").cast("long") + F.col("size")
+    return F.coalesce((F.col("a_hub") == F.col("hub")) & ((100 + LEAST_PERCENT) * (inside + outside).cast("long") < LEAST_PERCENT * total), F.lit(False))
+
+
+def _between(entries: DataFrame, views: DataFrame) -> DataFrame:
     """Pairs of nodes from different groups that are worth comparing.
 
     In each shingle's list, the members of the largest group are met by all
     others but not by each other, so a list of near copies stays short.
     """
+    entries = entries.join(views, "node", "left")
     few = entries.where("component != largest")
-    a = few.select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("node", "size", "asked", "most", "component")))
+    a = few.select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("node", "size", "asked", "most", "component", "hub", "inside")))
     met = a.join(entries, "shingle").where("a_component != component and (component = largest or a_node < node)")
-    met = met.where(_may_be_similar("a_", ""))
+    met = met.where(_may_be_similar("a_", "") & ~_too_far_apart())
     pairs = met.groupBy(F.least("a_node", "node").alias("a"), F.greatest("a_node", "node").alias("b")).agg(F.count("*").alias("shared"), F.min(F.least("a_asked", "asked")).alias("asked"))
     return pairs.where("shared >= asked").select("a", "b")
 
@@ -250,12 +273,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.min("row").alias("row"))
     known = firsts.join(entries.select("node").distinct(), "node").select("row", "node")
     known = saved(texts.select("row", "text").join(known, "row").dropDuplicates(["row"]).select("node", "text"), "node_texts")
-    links, groups = None, entries.select("node", F.col("node").alias("component")).distinct()
+    compared, groups = None, entries.select("node", F.col("node").alias("component")).distinct()
     for turn in range(HUB_TURNS):
-        found = saved(_similar(_hubs(_open(entries, groups), turn), known), "links")
-        links = links.union(found) if links else found
-        groups = components(links)
-    groups = components(links.union(_similar(_between(_open(entries, groups)), known)))
+        found = saved(_compared(_hubs(_open(entries, groups), turn), known), "compared")
+        compared = compared.union(found) if compared else found
+        groups = components(_similar(compared))
+    rest = _compared(_between(_open(entries, groups), saved(_views(compared), "views")), known)
+    groups = components(_similar(compared.union(rest)))
     lowest = firsts.drop("row").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = lowest.join(lowest.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("node", "component_id")
     found = rows.join(lowest, "node", "left")

@@ -58,6 +58,26 @@ def test_families_chains_and_common_passages(spark, seed):
     assert found(neighbours.near_duplicates(docs)) == expected(rows)
 
 
+def test_at_most_one_of_two_outliers_is_compared_with_every_copy(spark, monkeypatch):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(0, " ".join(words))]
+    for copy in range(1, 31):
+        rows.append((copy, " ".join([*words[: copy * 12], f"x{copy}", *words[copy * 12 + 1 :]])))
+    outlier = [f"y{i}" if i % 23 == 11 else w for i, w in enumerate(words)]
+    rows += [(98, " ".join(outlier)), (99, " ".join([*outlier, "z"]))]
+    between, pairs = neighbours._between, []
+
+    def counted(*frames):
+        found = between(*frames)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(neighbours, "_between", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(neighbours.near_duplicates(docs)) == expected(rows)
+    assert pairs[0] <= 31
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (3, None)], "doc_id long, text string")
     assert sorted(map(tuple, neighbours.near_duplicates(docs).collect())) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
