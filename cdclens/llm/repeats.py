@@ -14,6 +14,7 @@ All steps are Spark's own operations on columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,6 +37,7 @@ Lines of twice the usual length are rare, so 50 words have plenty and 30 mostly
 """
 
 _PLACE = (1 << 31) - 1
+_NO_START = (1 << 63) - 1  # hashes with places stay below 1 << 62
 
 
 def _unspaced(text: Column) -> Column:
@@ -48,11 +50,20 @@ def _pieces(text: Column) -> Column:
     return F.when(_unspaced(text), F.split(text, f"(?<={blank}|{UNSPACED})", -1)).otherwise(F.split(text, f"(?<={blank})", -1))
 
 
+def _spaced(text: Column) -> Column:
+    """The text with a space for each blank; most have none of the rarer blanks and aren't rewritten for each."""
+
+    def replaced(blanks: str) -> Column:
+        return reduce(lambda t, blank: F.replace(t, F.lit(blank), F.lit(" ")), blanks, text)
+
+    rare = reduce(Column.__or__, (F.contains(text, F.lit(blank)) for blank in "\t\r\f\v"))
+    return F.when(rare, replaced(BLANKS[1:])).otherwise(replaced("\n"))
+
+
 def _hashes(text: Column) -> Column:
     """Hashes of the same words without blanks, by way of a plain split where that will do."""
-    spaced = reduce(lambda t, blank: F.replace(t, F.lit(blank), F.lit(" ")), BLANKS[1:], text)
     unspaced = F.transform(_pieces(text), lambda w: F.hash(F.btrim(w, F.lit(BLANKS))))
-    return F.when(_unspaced(text), unspaced).otherwise(F.transform(F.split(spaced, " ", -1), lambda w: F.hash(w)))
+    return F.when(_unspaced(text), unspaced).otherwise(F.transform(F.split(_spaced(text), " ", -1), lambda w: F.hash(w)))
 
 
 def _with(frame: DataFrame, name: str, column: Column) -> DataFrame:
@@ -76,37 +87,51 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     def starts_line(x: Column, i: Column) -> Column:
         before = F.get("hashes", i - 1)
-        return ((x < before) & (x <= F.get("hashes", i + 1))) | (x == before)
+        return (x <= before) & ((x <= F.get("hashes", i + 1)) | (x == before))
+
+    def fingerprint(start: Column) -> Column:
+        return F.xxhash64(*(F.get("hashes", start + k) for k in range(RUN)))
 
     rows = _with(docs, "hashes", _hashes(F.col("text"))).select("doc_id", "row", "hashes").where(F.size("hashes") >= RUN)
-    starts = F.transform(F.slice("hashes", F.lit(1), F.size("hashes") - (RUN - 1)), lambda x, i: F.when(starts_line(x, i), F.shiftleft(x.cast("long"), 31) + i))
-    rows = _with(rows, "least1", F.filter(starts, lambda x: x.isNotNull()))
+    starts = F.transform(F.slice("hashes", F.lit(1), F.size("hashes") - (RUN - 1)), lambda x, i: F.when(starts_line(x, i), F.shiftleft(x.cast("long"), 31) + i).otherwise(_NO_START))
+    rows = _with(rows, "least1", F.array_remove(starts, _NO_START))
     size = 1
     while size < WINDOW:
         step, own = min(size, WINDOW - size), f"least{size}"
         size += step
         rows = _with(rows, f"least{size}", F.transform(own, lambda x, i: F.least(x, F.get(own, i + step)))).drop(own)
-    rows = _with(rows, "least", F.slice(f"least{size}", F.lit(1), F.greatest(F.lit(1), F.size(f"least{size}") - (WINDOW - 1))))
-    chosen = F.filter("least", lambda x, i: (i == 0) | (x != F.get("least", i - 1)))
-    prints = F.transform(chosen, lambda x: F.struct(F.xxhash64(F.slice("hashes", place(x) + 1, RUN)).alias("print"), place(x).alias("word")))
-    rows = _with(rows, "prints", prints).select("doc_id", "row", "prints")
-    before = F.transform("prints", lambda x, i: F.struct(
-        x["print"].alias("print"), x["word"].alias("word"),
-        F.when(F.get("prints", i - 1)["print"] == x["print"], x["word"] - F.get("prints", i - 1)["word"]).alias("back"),
-    ))
-    return rows.select("doc_id", "row", F.inline(before))
+    rows = _with(rows, "least", F.slice(f"least{size}", F.lit(1), F.greatest(F.lit(1), F.size(f"least{size}") - (WINDOW - 1)))).drop(f"least{size}")
+    rows = _with(rows, "chosen", F.filter("least", lambda x, i: (i == 0) | (x != F.get("least", i - 1)))).drop("least")
+    # One row for each place before hashing, as Spark compiles expressions on rows but not those on array elements.
+    places = rows.select("doc_id", "row", "hashes", "chosen", F.posexplode("chosen").alias("i", "x")).withColumn("word", place(F.col("x")))
+    places = places.withColumn("before", F.when(F.col("i") > 0, place(F.get("chosen", F.col("i") - 1))))
+    same = fingerprint(F.col("before")) == fingerprint(F.col("word"))
+    return places.select("doc_id", "row", fingerprint(F.col("word")).alias("print"), "word", F.when(same, F.col("word") - F.col("before")).alias("back"))
 
 
 def _beside(start: Column, end: Column) -> tuple[Column, Column]:
     """Hashes of the words next to both sides of a stretch of ``hashes``, the nearest first."""
-    side = F.sequence(F.lit(0), F.lit(LEAST_WORDS - 1))
-    return F.transform(side, lambda i: F.get("hashes", start - 1 - i)), F.transform(side, lambda i: F.get("hashes", end + i))
+    before = F.least(start, F.lit(LEAST_WORDS))
+    return F.reverse(F.slice("hashes", start - before + 1, before)), F.slice("hashes", end + 1, F.lit(LEAST_WORDS))
 
 
 def _shared(own: Column, other: Column) -> Column:
     """How many words next to two stretches are the same, from the nearest on."""
     place = F.array_position(F.zip_with(own, other, lambda a, b: F.coalesce(a != b, F.lit(True))), True)
-    return F.when(place > 0, place - 1).otherwise(LEAST_WORDS).cast("int")
+    return F.when(place > 0, place - 1).otherwise(F.size(own)).cast("int")
+
+
+def _gaps(stretches: str, size: Column) -> Column:
+    """What lies before, between and behind stretches that are in order and may overlap, in a text of so many words."""
+    gap = "array<struct<start:int,end:int>>"
+
+    def next_one(so_far: Column, at: Column) -> Column:
+        new = F.array(F.struct(so_far["done"].alias("start"), at["start"].alias("end")))
+        gaps = F.when(at["start"] >= so_far["done"], F.concat(so_far["gaps"], new)).otherwise(so_far["gaps"])
+        return F.struct(F.greatest(so_far["done"], at["end"]).alias("done"), gaps.alias("gaps"))
+
+    nothing = F.struct(F.lit(0).alias("done"), F.array().cast(gap).alias("gaps"))
+    return F.aggregate(stretches, nothing, next_one, lambda all: F.concat(all["gaps"], F.array(F.struct(all["done"].alias("start"), size.alias("end")))))
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
@@ -168,10 +193,17 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
 
     found = rows.join(stretches, "row", "left")
     found = _with(found, "hashes", F.when(F.col("stretches").isNotNull(), _hashes(F.col("text"))))
-    found = _with(found, "repeats", F.array_distinct(F.filter(F.transform("stretches", extended), lambda r: r["end"] - r["start"] >= least_words))).drop("hashes", "stretches")
+    found = _with(found, "repeats", F.sort_array(F.array_distinct(F.filter(F.transform("stretches", extended), lambda r: r["end"] - r["start"] >= least_words)))).drop("hashes", "stretches")
     found = _with(found, "words", F.when(F.size("repeats") > 0, _pieces(F.col("text"))))
-    found = _with(found, "kept", F.when(F.col("words").isNotNull(), F.filter("words", lambda _, i: ~F.exists("repeats", lambda r: (i >= r["start"]) & (i < r["end"])))))
-    found = _with(found, removed, F.when(F.col("kept").isNotNull(), count(F.col("words")) - count(F.col("kept"))).otherwise(0).cast("long"))
+
+    found = _with(found, "gaps", F.when(F.col("words").isNotNull(), _gaps("repeats", F.size("words")))).drop("repeats")
+
+    def words(start: Column, end: Column) -> Column:
+        return F.slice("words", start + 1, end - start)
+
+    deleted = F.transform("gaps", lambda gap, i: words(gap["end"], F.coalesce(F.get("gaps", i + 1)["start"], gap["end"])))
+    found = _with(found, "kept", F.flatten(F.transform("gaps", lambda gap: words(gap["start"], gap["end"]))))
+    found = _with(found, removed, F.when(F.col("kept").isNotNull(), count(F.flatten(deleted))).otherwise(0).cast("long"))
     text = F.when(F.col("kept").isNotNull(), F.array_join("kept", "")).otherwise(F.col("text"))
     return found.select(*(text.alias(c) if c == "text" else F.col(kept_as[c]).alias(c) for c in own), removed)
 

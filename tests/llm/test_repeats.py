@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from cdclens.llm import repeats
 
 
@@ -122,3 +124,15 @@ def test_same_as_brute_force(spark):
     found = repeats.without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     for r in found:
         assert r.text.split() == [w for k, w in enumerate(first[r.doc_id]) if k not in inside[r.doc_id]]
+
+
+def test_stretches_that_overlap_are_deleted_once(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(50):
+        starts = sorted(rng.randrange(80) for _ in range(rng.randrange(1, 9)))
+        rows.append((i, [(a, a + rng.randrange(1, 21)) for a in starts]))
+    table = spark.createDataFrame(rows, "i int, stretches array<struct<start:int,end:int>>")
+    for r in table.select("stretches", repeats._gaps("stretches", F.lit(100)).alias("gaps")).collect():
+        left = [k for gap in r.gaps for k in range(gap.start, gap.end)]
+        assert left == [k for k in range(100) if not any(a <= k < b for a, b in r.stretches)]
