@@ -14,7 +14,6 @@ All steps are Spark's own operations on columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
