@@ -7,8 +7,11 @@ frequent shingles would meet many others, so its prefix is lengthened, and more
 shared shingles are asked for, as far as that lowers the estimated cost.
 
 Only components are wanted, so a group of thousands of near copies isn't spelled
-out in pairs: each member is first compared with one other at a time, a hub.  Pairs are
-then looked for between the groups found so far, and none within them.
+out in pairs: each member is first compared with one other, a hub, and then with the hub of
+those it shares most with.  Pairs are
+then looked for between the groups found so far, and none within them.  Near
+copies of one hub share most shingles, so their pairs are looked for by the few
+that set each of them apart from the hub.
 """
 
 from __future__ import annotations
@@ -30,8 +33,6 @@ LONGEST_MATCH = 4
 COMPARISON = 8
 """Cost of comparing two documents, in prefix entries read."""
 FILTER_BITS = 26
-HUB_TURNS = 2
-"""Turns in which each document is compared with a single other one, before all that are left are."""
 CELL_BITS = 18
 """Shingle frequencies are estimated from counts by hash in a table of this fixed size."""
 
@@ -135,24 +136,47 @@ def _shared_only(entries: DataFrame) -> DataFrame:
     return entries.mapInArrow(marked_ones, entries.schema)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For pairs (a, b) of texts, the size of each one's set and of the intersection."""
+def _both_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[tuple[np.ndarray, np.ndarray]]]]:
+    """Some of the pairs (a, b) at a time, and the two sets of each."""
     for batch in batches:
         at = 0
         for part in slices(iter([batch.select(["a", "a_text"])])):
             pairs = batch.slice(at, len(part.ids))
             at += len(part.ids)
             theirs = (s for other in slices(iter([pairs.select(["b", "b_text"])])) for s in _sets(other))
-            sizes = [(len(a), len(b), len(np.intersect1d(a, b, assume_unique=True))) for a, b in zip(_sets(part), theirs, strict=True)]
-            yield pa.RecordBatch.from_arrays([pairs.column("a"), pairs.column("b"), *(pa.array(x, pa.int32()) for x in zip(*sizes, strict=True))], names=["a", "b", "a_size", "b_size", "common"])
+            yield pairs, zip(_sets(part), theirs, strict=True)
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) with a_size, b_size and common; texts take less room on their way there than sets would."""
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For pairs (a, b) of texts, the size of each one's set and of the intersection."""
+    for pairs, sets in _both_sets(batches):
+        sizes = [(len(a), len(b), len(np.intersect1d(a, b, assume_unique=True))) for a, b in sets]
+        yield pa.RecordBatch.from_arrays([pairs.column("a"), pairs.column("b"), *(pa.array(x, pa.int32()) for x in zip(*sizes, strict=True))], names=["a", "b", "a_size", "b_size", "common"])
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text a and its hub b, the shingles that only one of them has, hashed with the hub."""
+    for pairs, sets in _both_sets(batches):
+        hubs = pairs.column("b").to_numpy().view(np.uint64)
+        found = [(np.setdiff1d(b, a, assume_unique=True), np.setdiff1d(a, b, assume_unique=True)) for a, b in sets]
+        times = [len(lacks) + len(adds) for lacks, adds in found]
+        if sum(times):
+            shingle = mix(np.concatenate([part for both in found for part in both]) ^ np.repeat(mix(hubs), times))
+            lacking = np.concatenate([np.arange(n) < len(both[0]) for n, both in zip(times, found, strict=True)])
+            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(np.repeat(pairs.column("a").to_numpy(), times)), pa.array(lacking.astype(np.int32))], names=["shingle", "node", "lacking"])
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) with both texts, which take less room on their way there than sets would."""
     both = pairs.select("a", "b")
     for side in ("a", "b"):
         both = both.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text")), side)
-    return both.mapInArrow(_compare, "a long, b long, a_size int, b_size int, common int")
+    return both
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) with a_size, b_size and common."""
+    return _with_texts(pairs, texts).mapInArrow(_compare, "a long, b long, a_size int, b_size int, common int")
 
 
 def _similar(compared: DataFrame) -> DataFrame:
@@ -160,12 +184,15 @@ def _similar(compared: DataFrame) -> DataFrame:
 
 
 def _views(compared: DataFrame) -> DataFrame:
-    """For each node compared with a hub, the hub and how many shingles they share; of several hubs, the one most nodes met."""
-    own = compared.select(F.col("b").alias("node"), F.col("b").alias("hub"), F.col("b_size").alias("inside")).distinct()
-    views = compared.select(F.col("a").alias("node"), F.col("b").alias("hub"), F.col("common").alias("inside")).union(own)
+    """For each node compared with a hub, the hub and how many shingles they share; of several hubs, the one most nodes met.
+
+    A node is ``near`` its hub if they share at least half of either set.
+    """
+    own = compared.select(F.col("b").alias("node"), F.col("b").alias("hub"), *[F.col("b_size").alias(c) for c in ("inside", "own_size", "hub_size")]).distinct()
+    views = compared.select(F.col("a").alias("node"), F.col("b").alias("hub"), F.col("common").alias("inside"), F.col("a_size").alias("own_size"), F.col("b_size").alias("hub_size")).union(own)
     met = views.groupBy("hub").agg(F.count("*").alias("nodes"))
-    best = views.join(met, "hub").groupBy("node").agg(F.max(F.struct("nodes", "hub", "inside")).alias("best"))
-    return best.select("node", "best.hub", "best.inside")
+    best = views.join(met, "hub").groupBy("node").agg(F.max(F.struct("nodes", "hub", "inside", "own_size", "hub_size")).alias("best"))
+    return best.select("node", "best.*").drop("nodes").withColumn("near", F.expr("2 * cast(inside as long) >= greatest(own_size, hub_size)"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -194,14 +221,13 @@ def _open(entries: DataFrame, groups: DataFrame) -> DataFrame:
     return saved(entries.join(largest, "shingle"), "open_entries")
 
 
-def _hubs(entries: DataFrame, turn: int) -> DataFrame:
+def _hubs(entries: DataFrame) -> DataFrame:
     """One pair for each node outside its lists' largest groups: with a member of one, of those the one met most often.
 
-    The first turn takes the members that share most with all others, such as the
-    original of many copies; each later turn takes others.
+    Members that share most with all others come first, such as the original of many copies.
     """
     sizes = entries.groupBy("shingle").agg(F.count("*").alias("nodes"))
-    central = entries.join(sizes, "shingle").groupBy("node").agg(F.sum("nodes").alias("weight")) if not turn else entries.select("node").distinct().withColumn("weight", F.xxhash64("node", F.lit(turn)))
+    central = entries.join(sizes, "shingle").groupBy("node").agg(F.sum("nodes").alias("weight"))
     weighed = entries.join(central, "node")
     hubs = weighed.where("component = largest").groupBy("shingle").agg(F.max(F.struct("weight", "node", "size", "asked", "most", "component")).alias("hub"))
     met = entries.join(hubs, "shingle").where("component != hub.component").where(_may_be_similar("", "hub."))
@@ -231,21 +257,75 @@ def _too_far_apart() -> Column:
     return F.coalesce((F.col("a_hub") == F.col("hub")) & ((100 + LEAST_PERCENT) * (inside + outside).cast("long") < LEAST_PERCENT * total), F.lit(False))
 
 
-def _between(entries: DataFrame, views: DataFrame) -> DataFrame:
-    """Pairs of nodes from different groups that are worth comparing.
+def _around(entries: DataFrame, views: DataFrame) -> DataFrame:
+    """The entries with the hub that each node is near (``around``, else the node itself), and the one that most nodes of the list are near (``usual``)."""
+    entries = entries.join(views.drop("own_size", "hub_size"), "node", "left")
+    entries = entries.withColumn("around", F.when(F.col("near"), F.col("hub")).otherwise(F.col("node")))
+    parts = entries.groupBy("shingle", "around").agg(F.count("*").alias("nodes"))
+    most = parts.groupBy("shingle").agg(F.max(F.struct("nodes", "around")).alias("most_near"))
+    return entries.join(most.select("shingle", F.col("most_near.around").alias("usual"), F.col("most_near.nodes").alias("usual_nodes")), "shingle")
+
+
+def _usual_hubs(entries: DataFrame) -> DataFrame:
+    """One pair for each node that is in lists with several others near a hub and has not met it: with that hub, of several the one met most often."""
+    met = entries.where("usual_nodes > 1 and around != usual and node != usual and (hub is null or hub != usual)")
+    met = met.groupBy("node", "usual").agg(F.count("*").alias("shared"))
+    return met.groupBy(F.col("node").alias("a")).agg(F.max_by("usual", F.struct("shared", "usual")).alias("b"))
+
+
+def _by_prefix(entries: DataFrame, views: DataFrame) -> DataFrame:
+    """Pairs of nodes from different groups that share enough of their prefixes, except those near the same hub.
 
     In each shingle's list, the members of the largest group are met by all
-    others but not by each other, so a list of near copies stays short.
+    others but not by each other, and so are those near the hub that most are
+    near to, so a list of near copies stays short.
     """
-    entries = entries.join(views, "node", "left")
+    entries = _around(entries, views).withColumn("usual", F.col("around") == F.col("usual"))
     few = entries.where("component != largest")
-    a = few.select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("node", "size", "asked", "most", "component", "hub", "inside")))
-    met = a.join(entries, "shingle").where("a_component != component and (component = largest or a_node < node)")
+    a = few.select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("node", "size", "asked", "most", "component", "hub", "inside", "around", "usual")))
+    met = a.where("not a_usual").join(entries, "shingle").unionByName(a.where("a_usual").join(entries.where("not usual"), "shingle"))
+    met = met.where("a_component != component and a_around != around and (component = largest or a_node < node)")
     met = met.where(_may_be_similar("a_", "") & ~_too_far_apart())
     pairs = met.groupBy(F.least("a_node", "node").alias("a"), F.greatest("a_node", "node").alias("b")).agg(F.count("*").alias("shared"), F.min(F.least("a_asked", "asked")).alias("asked"))
     return pairs.where("shared >= asked").select("a", "b")
 
 
+def _by_difference(views: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of nodes near the same hub, but from different groups, that may differ from it in the same way.
+
+    Let a node's difference be the shingles that only it or only the hub has.
+    Two nodes differ from each other in what is in one difference alone, so to
+    be similar they need a certain part of their differences in common: that is
+    ``needs`` of both together, in units of 2 * (100 + LEAST_PERCENT) a shingle.
+    With rare shingles first, the first common one must leave room for as many.
+    """
+    near = views.where("near").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = near.groupBy("hub", "component").agg(F.count("*").alias("members"))
+    largest = parts.groupBy("hub").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
+    differs = F.col("own_size").cast("long") + F.col("hub_size") - 2 * F.col("inside")
+    near = near.join(largest, "hub").withColumn("needs", (100 + LEAST_PERCENT) * differs - (100 - LEAST_PERCENT) * F.col("own_size"))
+    near = saved(near.select("node", "hub", "component", "largest", "needs", ((100 - LEAST_PERCENT) * F.col("hub_size").cast("long")).alias("linked")), "near_hubs")
+
+    pairs = near.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    entries = saved(_with_texts(pairs, texts).mapInArrow(_differences, "shingle long, node long, lacking int"), "differences")
+    nodes = entries.groupBy("shingle").agg(F.count("*").alias("nodes"))
+    onwards = Window.partitionBy("node").orderBy(F.desc("nodes"), "shingle").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    entries = entries.join(nodes, "shingle").select("shingle", "node", "nodes", F.sum("lacking").over(onwards).alias("lacks"), F.sum(1 - F.col("lacking")).over(onwards).alias("adds"))
+    # One of the two is not similar to the hub, or they would be in one group: its needs exceed ``linked``.
+    room = F.col("lacks") + F.col("adds")
+    enough = F.when(F.col("needs") <= F.col("linked"), 2 * (100 + LEAST_PERCENT) * room > F.col("needs") + F.col("linked")).otherwise(200 * room >= F.col("needs") - F.col("linked"))
+    entries = saved(entries.where("nodes > 1").join(near.drop("hub"), "node").where(enough).drop("nodes", "linked"), "difference_entries")
+    a = entries.where("component != largest").select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("node", "component", "needs", "lacks", "adds")))
+    met = a.join(entries, "shingle").where("a_component != component and (component = largest or a_node < node)")
+    met = met.where(2 * (100 + LEAST_PERCENT) * (F.least("a_lacks", "lacks") + F.least("a_adds", "adds")) >= F.col("a_needs") + F.col("needs"))
+    return met.select(F.least("a_node", "node").alias("a"), F.greatest("a_node", "node").alias("b")).distinct()
+
+
+def _between(entries: DataFrame, views: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of nodes from different groups that are worth comparing."""
+    return _by_prefix(entries, views).union(_by_difference(views, groups, texts))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Number of distinct shingles of each document, and the smallest doc_id it is linked with over any number of links.
 
@@ -273,12 +353,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first"), F.min("row").alias("row"))
     known = firsts.join(entries.select("node").distinct(), "node").select("row", "node")
     known = saved(texts.select("row", "text").join(known, "row").dropDuplicates(["row"]).select("node", "text"), "node_texts")
-    compared, groups = None, entries.select("node", F.col("node").alias("component")).distinct()
-    for turn in range(HUB_TURNS):
-        found = saved(_compared(_hubs(_open(entries, groups), turn), known), "compared")
-        compared = compared.union(found) if compared else found
-        groups = components(_similar(compared))
-    rest = _compared(_between(_open(entries, groups), saved(_views(compared), "views")), known)
+    groups = entries.select("node", F.col("node").alias("component")).distinct()
+    compared = saved(_compared(_hubs(_open(entries, groups)), known), "compared")
+    groups = components(_similar(compared))
+    met = _usual_hubs(_around(_open(entries, groups), saved(_views(compared), "views")))
+    compared = compared.union(saved(_compared(met, known), "compared"))
+    groups = components(_similar(compared))
+    rest = _compared(_between(_open(entries, groups), saved(_views(compared), "views"), groups, known), known)
     groups = components(_similar(compared.union(rest)))
     lowest = firsts.drop("row").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = lowest.join(lowest.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("node", "component_id")

@@ -78,6 +78,39 @@ def test_at_most_one_of_two_outliers_is_compared_with_every_copy(spark, monkeypa
     assert pairs[0] <= 31
 
 
+def test_outliers_are_not_compared_with_the_copies_around_their_hub(spark, monkeypatch):
+    words = [f"w{i}" for i in range(400)]
+    rows = [(0, " ".join(words))]
+    for copy in range(1, 31):
+        rows.append((copy, " ".join([*words[: copy * 12], f"x{copy}", *words[copy * 12 + 1 :]])))
+    for kind in range(6):  # two outliers of each kind have their own words in common
+        outlier = [f"y{kind}.{i}" if i % 23 == 3 * kind else w for i, w in enumerate(words)]
+        rows += [(100 + kind, " ".join(outlier)), (200 + kind, " ".join([*outlier[:-kind or None], "z"]))]
+    between, pairs = neighbours._between, []
+
+    def counted(*frames):
+        found = between(*frames)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(neighbours, "_between", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(neighbours.near_duplicates(docs)) == expected(rows)
+    assert pairs[0] <= len(rows)
+
+
+def test_copies_linked_only_by_what_they_change_alike(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(120)]
+    rows = [(0, " ".join(words))]
+    for doc in range(1, 90):  # some are similar to the first text, others only to one another
+        copy = [*words]
+        for i in rng.sample(range(0, 120, 6), rng.choice([1, 2, 4, 5, 6])):
+            copy[i] = rng.choice(["", f"u{i}", f"v{rng.randrange(999)}"])
+        rows.append((doc, " ".join(copy[: rng.choice([120, 120, 110, 100])])))
+    assert found(neighbours.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (3, None)], "doc_id long, text string")
     assert sorted(map(tuple, neighbours.near_duplicates(docs).collect())) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
